@@ -27,8 +27,9 @@ def as_double(text: Column) -> Column:
 
 
 def as_long(text: Column) -> Column:
-    """Text holding a whole number to long; anything else gives NULL."""
-    return F.trim(text).try_cast("long")
+    """Text holding a whole number to long; anything else (``12.5``) gives NULL."""
+    t = F.trim(text)
+    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("long"))
 
 
 def as_int(text: Column) -> Column:

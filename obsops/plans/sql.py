@@ -21,7 +21,7 @@ def sql_text(name: str) -> str:
     for line in body.splitlines():
         if line.startswith("-- uses:"):
             uses += [u.strip() for u in line[len("-- uses:"):].split(",") if u.strip()]
-        else:
+        elif not (line.startswith("--") and not lines):
             lines.append(line)
     body = "\n".join(lines).strip().rstrip(";")
     if not uses:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime
+import decimal
 import glob
 import math
 import os
 
 import duckdb
 import numpy as np
-import pandas as pd
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -33,10 +34,10 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
-    if v is pd.NaT:
-        return None
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, decimal.Decimal):
+        return float(v)
     return v
 
 
@@ -54,13 +55,15 @@ def rows_of(records, columns):
 
 def assert_same(spark_df, sql: str, data_dir: str, key: list[str], rel: float = 1e-9,
                 columns: list[str] | None = None):
-    got_pdf = spark_df.toPandas()
-    want_pdf = duck(data_dir).execute(sql).df()
-    columns = columns or list(got_pdf.columns)
-    assert sorted(columns) == sorted(c for c in want_pdf.columns if c in columns), (
-        list(got_pdf.columns), list(want_pdf.columns))
-    got = rows_of(got_pdf.to_dict("records"), columns)
-    want = rows_of(want_pdf.to_dict("records"), columns)
+    got_records = [r.asDict() for r in spark_df.collect()]
+    cur = duck(data_dir).execute(sql)
+    want_cols = [d[0] for d in cur.description]
+    want_records = [dict(zip(want_cols, r)) for r in cur.fetchall()]
+    columns = columns or list(spark_df.columns)
+    assert sorted(columns) == sorted(c for c in want_cols if c in columns), (
+        list(spark_df.columns), want_cols)
+    got = rows_of(got_records, columns)
+    want = rows_of(want_records, columns)
     kidx = [columns.index(k) for k in key]
 
     def sort_key(row):
