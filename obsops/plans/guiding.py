@@ -22,6 +22,7 @@ from obsops.operators.guiding import (
     merge_cameras,
     segment_fields,
 )
+from obsops.operators.keyed import group_offsets
 from obsops.operators.spatial import pairs_within
 from obsops.operators.zeropoint import (
     IMAGE_KEY,
@@ -120,27 +121,6 @@ def availability(cameras: DataFrame, detections: DataFrame) -> DataFrame:
                     F.coalesce("n_with_stars", zero).alias("n_with_stars")))
 
 
-def group_offsets(rows: DataFrame, keys: list[str], coarse: list[str]) -> DataFrame:
-    """Row count and inclusive global offsets ``lo``/``hi`` per key, in key order.
-
-    Offsets are prefix sums over the sorted groups.  They are computed in two
-    levels so no task holds the whole table: totals per ``coarse`` prefix of
-    the key are summed in a small single window, and groups inside each
-    coarse key are summed per coarse key.
-    """
-    fine = [k for k in keys if k not in coarse]
-    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    totals = counts.groupBy(*coarse).agg(F.sum("n").alias("_total"))
-    w_all = Window.orderBy(*coarse).rowsBetween(Window.unboundedPreceding, -1)
-    starts = totals.withColumn("_start", F.coalesce(F.sum("_total").over(w_all), F.lit(0)))
-    w_in = Window.partitionBy(*coarse).orderBy(*fine).rowsBetween(Window.unboundedPreceding, -1)
-    local = counts.withColumn("_local", F.coalesce(F.sum("n").over(w_in), F.lit(0)))
-    return (local.join(starts.select(*coarse, "_start"), coarse)
-            .withColumn("lo", (F.col("_start") + F.col("_local")).cast("long"))
-            .withColumn("hi", F.col("lo") + F.col("n") - 1)
-            .select(*keys, "n", "lo", "hi"))
-
-
 def field_centres(cameras: DataFrame) -> DataFrame:
     w = wcs_solutions(cameras)
     return w.select(*IMAGE_KEY, F.col("CRVAL1").alias("ra"), F.col("CRVAL2").alias("dec"))

@@ -223,3 +223,23 @@ def telemetry_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def telemetry_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_quantiles(load_telemetry(spark, data_dir))
+
+
+# Persisting the series ------------------------------------------------------
+
+def load_telemetry_into(spark: SparkSession, lines: DataFrame, series_path: str,
+                        rejects_path: str | None = None, stride: int = LOAD_STRIDE) -> None:
+    """Load log lines into the keyed series table at ``series_path``.
+
+    The table is partitioned by (obs, day) and keyed by (obs, quantity, mjd);
+    only the days the lines touch are rewritten.  Loading the same lines
+    again leaves the table unchanged.  Rejected lines go to ``rejects_path``,
+    keyed by (path, line_no).
+    """
+    from obsops.sinks.keyed_table import upsert_into
+
+    series = calibrated_series(lines, stride).withColumn("day", mjd_day(F.col("mjd")))
+    upsert_into(spark, series_path, series, SERIES_KEY, partition_by=["obs", "day"], create=True)
+    if rejects_path is not None:
+        upsert_into(spark, rejects_path, telemetry_rejects(lines), ["path", "line_no"],
+                    partition_by=["obs"], create=True)
