@@ -294,7 +294,7 @@ def camera_rollup_zeropoint(spark: SparkSession, data_dir: str) -> DataFrame:
                                  _catalog(spark, data_dir)).drop("field_no")
 
 
-def stream_field_state_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def field_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     return (field_state(_cameras(spark, data_dir), _detections(spark, data_dir),
                         _catalog(spark, data_dir))
             .select(*FRAME_KEY, "field_no", "zeropoint"))

@@ -42,7 +42,7 @@ def _write(df: DataFrame, path: str, partition_by: Sequence[str] | None) -> None
 
 
 def create_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
