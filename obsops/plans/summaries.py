@@ -274,3 +274,52 @@ def configuration_fiber_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_revisits(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisits(read_table(spark, data_dir, "summary_headers"))
+
+
+# Reruns ---------------------------------------------------------------------
+
+_NAME = r"confSummary(F?)-([0-9]+)\.par$"
+
+
+class UnknownSummary(ValueError):
+    """A listed summary file name has no file in the archive."""
+
+
+def resolve_names(names: DataFrame) -> DataFrame:
+    """File names (plain or F flavour, optionally site-prefixed paths) to keys.
+
+    Ids at or above 1,000,000 belong to lco, else apo.
+    """
+    name = F.col("name")
+    cid = F.regexp_extract(name, _NAME, 2)
+    return (names.select(name,
+                         F.when(cid != "", cid.cast("long")).alias("configuration_id"),
+                         F.regexp_extract(name, _NAME, 1).alias("flavour"))
+            .withColumn("obs", F.when(F.col("configuration_id") >= 1_000_000, F.lit("lco"))
+                        .otherwise(F.lit("apo"))))
+
+
+def rerun(names: DataFrame, headers: DataFrame, fibers: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Sky-enriched rows for the listed files, pending or not.
+
+    Raises :class:`UnknownSummary` (before anything is written) when a name
+    matches no summary file.  Repeated names count once.
+    """
+    keys = resolve_names(names)
+    files = headers.where(F.col("flavour").isin("", "F"))
+    unknown = keys.join(files, FILE_KEY, "left_anti").limit(5).collect()
+    if unknown:
+        raise UnknownSummary(f"no such summary files: {[r.name for r in unknown]}")
+    listed = files.join(keys.select(*FILE_KEY).distinct(), FILE_KEY, "left_semi")
+    return assign_sky(fibers, listed, catalog)
+
+
+def rerun_into(names: DataFrame, headers: DataFrame, fibers: DataFrame, catalog: DataFrame,
+               path: str) -> DataFrame:
+    """Recompute the listed files first, then replace only their outputs."""
+    from obsops.sinks.partitions import replace_summaries
+
+    rows = rerun(names, headers, fibers, catalog).checkpoint(eager=True)
+    files = rows.select("configuration_id", "flavour").distinct()
+    replace_summaries(rows, files, path)
+    return rows
