@@ -249,3 +249,75 @@ def crossmatch_within(spark: SparkSession, data_dir: str) -> DataFrame:
 def fiber_photometry(spark: SparkSession, data_dir: str) -> DataFrame:
     return photometry(read_table(spark, data_dir, "fibermap"),
                       read_table(spark, data_dir, "plugmap"))
+
+
+# Hole magnitudes and corrections -------------------------------------------
+
+def _nearest_hole(fibres: DataFrame, holes: DataFrame, radius_arcsec: float) -> DataFrame:
+    """Each fibre with its nearest hole of the same plate within the radius."""
+    probes = fibres.select("plugid", "row_no", F.col("plateId").alias("plate"), "ra", "dec")
+    targets = holes.select(F.col("row_no").alias("hole_row"), "plate",
+                           F.col("target_ra").alias("star_ra"), F.col("target_dec").alias("star_dec"))
+    pairs = nearest_within(probes, targets, radius_arcsec * ARCSEC, ["plugid", "row_no"],
+                           star_id="hole_row", scope=["plate"])
+    return pairs.select("plugid", "row_no", "hole_row", F.col("plate").alias("hole_plate"))
+
+
+def attach_hole_mags(plugmap: DataFrame, holes: DataFrame,
+                     radius_arcsec: float = HOLE_MATCH_ARCSEC) -> DataFrame:
+    """APOGEE fibres (spectrograph 2) take the hole's H magnitude; guide fibres
+    (spectrograph 0) take the hole's whole magnitude vector.
+
+    ``holes``: (plate, row_no, target_ra, target_dec, catalogid, tmass_h, mag).
+    Holes are matched within the radius on the same plate; fibres without a
+    hole keep a missing H magnitude and their own magnitudes.
+    """
+    fibres = plugmap.where(F.col("spectrographId").isin(0, 2))
+    near = _nearest_hole(fibres, holes, radius_arcsec)
+    h = holes.select(F.col("plate").alias("hole_plate"), F.col("row_no").alias("hole_row"),
+                     "tmass_h", F.col("mag").alias("hole_mag"), "catalogid")
+    m = fibres.join(near, ["plugid", "row_no"], "left").join(h, ["hole_plate", "hole_row"], "left")
+    return m.select("plugid", "row_no", "plateId", "fiberId", "spectrographId",
+                    F.when(F.col("spectrographId") == 2, F.col("tmass_h")).alias("h_mag"),
+                    F.when((F.col("spectrographId") == 0) & F.col("hole_mag").isNotNull(),
+                           F.col("hole_mag")).otherwise(F.col("mag")).alias("mag"),
+                    "catalogid")
+
+
+CORRECTED_PLATE_MIN = 15000
+
+
+def correct_mags(plugmap: DataFrame, holes: DataFrame, corrections: DataFrame,
+                 radius_arcsec: float = HOLE_MATCH_ARCSEC) -> DataFrame:
+    """BOSS fibres of plates >= 15000: g, r, i, z from the matched correction.
+
+    The fibre is matched to a hole and to a correction (each within the
+    radius, same plate) and the correction applies only when the hole's
+    catalogid equals the correction's original catalogue id.  Returns every
+    BOSS fibre with ``corrected`` telling whether its magnitudes changed and
+    ``mag_change`` the correction's own flag (reported, not a filter).
+    """
+    fibres = plugmap.where(F.col("spectrographId") == 1)
+    near = _nearest_hole(fibres, holes, radius_arcsec)
+    h = holes.select(F.col("plate").alias("hole_plate"), F.col("row_no").alias("hole_row"),
+                     "catalogid")
+    corr = corrections.select(F.col("row_no").alias("hole_row"), F.col("plate").alias("hole_plate"),
+                              F.col("RA").alias("target_ra"), F.col("DEC").alias("target_dec"),
+                              "Original_CatalogID", "Mag_Change", "gmag", "rmag", "imag", "zmag")
+    near_corr = _nearest_hole(fibres, corr.withColumnRenamed("hole_row", "row_no")
+                              .withColumnRenamed("hole_plate", "plate"), radius_arcsec)
+    c = corr.select(F.col("hole_plate").alias("corr_plate"), F.col("hole_row").alias("corr_row"),
+                    "Original_CatalogID", "Mag_Change", "gmag", "rmag", "imag", "zmag")
+    m = (fibres.join(near, ["plugid", "row_no"], "left").join(h, ["hole_plate", "hole_row"], "left")
+         .join(near_corr.select("plugid", "row_no", F.col("hole_row").alias("corr_row"),
+                                F.col("hole_plate").alias("corr_plate")), ["plugid", "row_no"], "left")
+         .join(c, ["corr_plate", "corr_row"], "left"))
+    ok = ((F.col("plateId") >= CORRECTED_PLATE_MIN) & (F.col("hole_plate") == F.col("plateId"))
+          & (F.col("corr_plate") == F.col("plateId"))
+          & (F.col("catalogid") == F.col("Original_CatalogID")))
+    ok = F.coalesce(ok, F.lit(False))
+    new_mag = F.array(F.col("mag")[0], F.col("gmag").cast("float"), F.col("rmag").cast("float"),
+                      F.col("imag").cast("float"), F.col("zmag").cast("float"))
+    return m.select("plugid", "row_no", "plateId", "fiberId",
+                    F.when(ok, new_mag).otherwise(F.col("mag")).alias("mag"),
+                    ok.alias("corrected"), F.when(ok, F.col("Mag_Change")).alias("mag_change"))
