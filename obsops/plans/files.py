@@ -21,3 +21,25 @@ def export_summaries_to(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
 
 def export_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_summaries_to(spark, data_dir, scratch_path(spark, "summary-files"))
+
+
+def export_rollups_to(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """One binary-table file per site and night holding that night's roll-up.
+
+    Guide-camera nights get the camera roll-up and plate-era nights the plate
+    roll-up; the date column is written as ``date-obs`` and missing floats as
+    NaN.  Returns the manifest (path, n_rows).
+    """
+    from obsops.plans import guiding, plates
+    from obsops.sources.fits import export_groups, nightly_file_name
+
+    cam = guiding.camera_rollup(spark, data_dir).fillna({"date_obs": ""})
+    plate = plates.plate_rollup(spark, data_dir).fillna({"date_obs": ""})
+    names = {"date_obs": "date-obs"}
+    a = export_groups(cam, ["obs", "night"], out_dir, nightly_file_name, names, ["indx"])
+    b = export_groups(plate, ["obs", "night"], out_dir, nightly_file_name, names, ["indx"])
+    return a.unionByName(b).checkpoint(eager=True)
+
+
+def export_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return export_rollups_to(spark, data_dir, scratch_path(spark, "rollup-files"))
