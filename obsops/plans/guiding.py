@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from obsops.functions.headers import as_double, card
 from obsops.functions.sky import ARCSEC
+from obsops.functions.stats import not_nan
+from obsops.functions.time import mjd_from_text
 from obsops.operators.guiding import (
     FRAME_KEY,
     N_CAMERAS,
@@ -100,6 +102,44 @@ def fwhm_by_night(cameras: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.median("_f").alias("median_fwhm"))
 
 
+def focus_trend(cameras: DataFrame) -> DataFrame:
+    """Per night and camera: how the focus moved and how FWHM followed it.
+
+    Uses each camera row's own FOCUS, FWHM and DATE-OBS cards (keys in any
+    case).  Rows without a finite focus or a readable time are left out.
+    ``focus_drift_per_hour`` is the least-squares slope of focus against
+    hours since the start of the night's MJD; ``focus_fwhm_corr`` is the
+    Pearson correlation over rows that also have a finite, positive FWHM.
+    Both are NULL when their inputs do not vary.  Everything is a plain
+    grouped aggregate, so it is combined map-side before the shuffle.
+    """
+    h = F.col("header")
+    fwhm = not_nan(as_double(card(h, "FWHM")))
+    rows = (cameras.select(
+        "obs", "night", "camera", "indx",
+        not_nan(as_double(card(h, "FOCUS"))).alias("focus"),
+        ((mjd_from_text(card(h, "DATE-OBS")) - F.col("night")) * F.lit(24.0)).alias("hour"),
+        F.when((fwhm > 0) & (fwhm != float("inf")), fwhm).alias("fwhm"))
+        .where(F.col("focus").isNotNull() & (F.abs("focus") != float("inf"))
+               & F.col("hour").isNotNull()))
+    paired = F.col("fwhm").isNotNull()
+    pf, pw = F.when(paired, F.col("focus")), F.col("fwhm")
+    order = F.struct("hour", "indx")
+    agg = rows.groupBy("obs", "night", "camera").agg(
+        F.count(F.lit(1)).alias("n_frames"),
+        F.min_by("focus", order).alias("focus_first"),
+        F.max_by("focus", order).alias("focus_last"),
+        F.min("focus").alias("focus_min"), F.max("focus").alias("focus_max"),
+        F.when(F.min("hour") < F.max("hour"), F.regr_slope("focus", "hour"))
+        .alias("focus_drift_per_hour"),
+        F.count(pw).alias("n_fwhm"), F.avg(pw).alias("mean_fwhm"),
+        F.when((F.min(pf) < F.max(pf)) & (F.min(pw) < F.max(pw)), F.corr(pf, pw))
+        .alias("focus_fwhm_corr"))
+    return agg.select("obs", "night", F.col("camera").cast("int"), "n_frames", "focus_first",
+                      "focus_last", "focus_min", "focus_max", "focus_drift_per_hour",
+                      "n_fwhm", "mean_fwhm", "focus_fwhm_corr")
+
+
 def availability(cameras: DataFrame, detections: DataFrame) -> DataFrame:
     """Per night and camera 1-6: frames, frames with the camera, a WCS, stars."""
     frames = cameras.select(*FRAME_KEY).distinct()
@@ -308,6 +348,11 @@ def camera_fwhm_by_night(spark: SparkSession, data_dir: str) -> DataFrame:
     return fwhm_by_night(_cameras(spark, data_dir))
 
 
+def camera_focus_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return focus_trend(read_table(spark, data_dir, "camera_frames",
+                                  ["obs", "night", "indx", "camera", "header"]))
+
+
 def camera_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     return availability(_cameras(spark, data_dir), _detections(spark, data_dir))
 

@@ -172,6 +172,22 @@ def latest_reading(series: DataFrame) -> DataFrame:
         F.max("mjd").alias("mjd"), F.max_by("cal", "mjd").alias("cal"))
 
 
+def gaps(series: DataFrame, min_gap_hours: float = 1.0) -> DataFrame:
+    """Per site and quantity, the stretches longer than ``min_gap_hours``
+    with no reading: logger or sensor outages.
+
+    Each reading is paired with the one before it of the same quantity.  The
+    previous time is found blockwise per day (:func:`latest_before`), so a
+    quantity holding most of the rows is still spread over many tasks.
+    """
+    prev = latest_before(series.select("obs", "quantity", "mjd"), ["obs", "quantity"], "mjd",
+                         "mjd", block_width=1.0, out="gap_start")
+    hours = (F.col("mjd") - F.col("gap_start")) * F.lit(24.0)
+    return (prev.where(hours > F.lit(min_gap_hours))
+            .select("obs", "quantity", "gap_start", F.col("mjd").alias("gap_end"),
+                    hours.alias("gap_hours")))
+
+
 def daily_quantiles(series: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate daily 5/50/95th percentiles (rank error <= n/accuracy)."""
     q = F.percentile_approx("cal", [0.05, 0.5, 0.95], accuracy)
@@ -221,6 +237,10 @@ def telemetry_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_reading(load_telemetry(spark, data_dir))
 
 
+def telemetry_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gaps(load_telemetry(spark, data_dir))
+
+
 def telemetry_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_quantiles(load_telemetry(spark, data_dir))
 

@@ -13,6 +13,7 @@ IMAGE = ["obs", "night", "indx", "camera"]
     (G.guider_series, "guider_points", ["obs", "night", "indx"], 1e-6),
     (G.camera_fwhm_by_night, "fwhm_by_night", ["obs", "night", "camera"], 1e-9),
     (G.camera_availability, "availability", ["obs", "night", "camera"], 1e-9),
+    (G.camera_focus_trend, "focus_trend", ["obs", "night", "camera"], 1e-6),
     (G.group_index, "group_offsets", IMAGE, 1e-9),
     (G.cone_search, "cone_pairs", IMAGE + ["source_id"], 1e-7),
     (G.crossmatch_detections, "projected_matches", IMAGE + ["row_no"], 1e-7),
@@ -22,3 +23,29 @@ IMAGE = ["obs", "night", "indx", "camera"]
 def test_matches_reference_sql(spark, request, dir_name, job, sql, key, rel):
     data_dir = request.getfixturevalue(dir_name)
     assert_same(job(spark, data_dir), sql_text(sql), data_dir, key, rel=rel)
+
+
+def test_focus_trend_worked_case(spark):
+    # Made-up camera headers: focus falls 10 per hour while FWHM rises, one
+    # lower-case fwhm card, one NaN focus and one row with no time.
+    def head(t, focus, fwhm, fkey="FWHM"):
+        h = {"FOCUS": focus, fkey: fwhm}
+        if t is not None:
+            h["DATE-OBS"] = t
+        return h
+    rows = [("apo", 60000, 1, 2, head("2023-02-25T01:00:00", "50", "1.0")),
+            ("apo", 60000, 2, 2, head("2023-02-25T02:00:00", "40", "1.5", "fwhm")),
+            ("apo", 60000, 3, 2, head("2023-02-25T03:00:00", "30", "2.0")),
+            ("apo", 60000, 4, 2, head("2023-02-25T03:30:00", "NaN", "9.0")),
+            ("apo", 60000, 5, 2, head(None, "0", "9.0")),
+            ("apo", 60000, 1, 3, head("2023-02-25T01:00:00", "7", "0"))]
+    cams = spark.createDataFrame(
+        rows, "obs string, night int, indx long, camera int, header map<string,string>")
+    got = {r.camera: r for r in G.focus_trend(cams).collect()}
+    two = got[2]
+    assert (two.n_frames, two.focus_first, two.focus_last) == (3, 50.0, 30.0)
+    assert abs(two.focus_drift_per_hour + 10.0) < 1e-9
+    assert abs(two.focus_fwhm_corr + 1.0) < 1e-9 and two.n_fwhm == 3
+    three = got[3]
+    assert three.n_frames == 1 and three.n_fwhm == 0
+    assert three.focus_drift_per_hour is None and three.focus_fwhm_corr is None

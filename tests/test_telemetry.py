@@ -18,6 +18,7 @@ DIRS = ["small_dir", "odd_dir"]
     (T.telemetry_newest_files, "newest_files", ["obs", "rank"]),
     (T.telemetry_line_quality, "line_quality", ["path"]),
     (T.telemetry_time_regressions, "time_regressions", ["path", "line_no"]),
+    (T.telemetry_gaps, "telemetry_gaps", ["obs", "quantity", "gap_end"]),
 ])
 def test_matches_reference_sql(spark, request, dir_name, job, sql, key):
     data_dir = request.getfixturevalue(dir_name)
@@ -82,3 +83,19 @@ def test_quantiles_within_rank_tolerance(spark, small_dir):
             exact = max(1, math.ceil(qq * n))
             ranks = [i + 1 for i, x in enumerate(v) if x == p]
             assert ranks and min(abs(k - exact) for k in ranks) <= 0.01 * n + 1e-9
+
+
+def test_gaps_match_brute_force_across_days(spark):
+    # Made-up series: gaps inside a day, across day boundaries and several
+    # empty days, a NaN reading (still a reading) and a single-reading quantity.
+    rows = [("apo", "DetA", m, 1.0) for m in (100.0, 100.5, 100.52, 101.9, 101.95, 105.01)]
+    rows += [("apo", "DetA", 100.9, float("nan")), ("apo", "TPG", 100.2, 2.0),
+             ("lco", "DetA", 100.99, 3.0), ("lco", "DetA", 101.01, 3.0)]
+    series = spark.createDataFrame(rows, "obs string, quantity string, mjd double, cal double")
+    got = sorted((r.obs, r.quantity, r.gap_start, r.gap_end)
+                 for r in T.gaps(series, min_gap_hours=0.5).collect())
+    want = []
+    for key in {(o, q) for o, q, _, _ in rows}:
+        times = sorted(m for o, q, m, _ in rows if (o, q) == key)
+        want += [(*key, a, b) for a, b in zip(times, times[1:]) if (b - a) * 24 > 0.5]
+    assert got == sorted(want)
