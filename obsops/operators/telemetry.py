@@ -109,18 +109,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _flat_rules() -> list[tuple[str, str, str, str, float, float, float]]:
+def flat_rules() -> list[tuple[str, str, str, str, float, float, float]]:
     return [(site, *rule) for site, rules in CALIBRATION_RULES.items() for rule in rules]
 
 
 def rule_index(obs: Column, sensor: Column) -> Column:
-    """Index into :func:`_flat_rules` of the winning pattern, or NULL.
+    """Index into :func:`flat_rules` of the winning pattern, or NULL.
 
     Patterns are tested from the highest rank down, so the first hit is the
     highest-ranked pattern the sensor contains.
     """
     expr = None
-    flat = _flat_rules()
+    flat = flat_rules()
     for i in range(len(flat) - 1, -1, -1):
         cond = (obs == F.lit(flat[i][0])) & sensor.contains(flat[i][1])
         expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
@@ -132,7 +132,7 @@ def _rule_table() -> Column:
     return F.array(*[
         F.struct(F.lit(q).alias("quantity"), F.lit(kind).alias("kind"),
                  F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit(c).alias("c"))
-        for _, _, q, kind, a, b, c in _flat_rules()
+        for _, _, q, kind, a, b, c in flat_rules()
     ])
 
 

@@ -312,31 +312,31 @@ def transparency(exposures: DataFrame, cameras: DataFrame, detections: DataFrame
 
 # Queries over an archive folder --------------------------------------------
 
-def _cameras(spark: SparkSession, data_dir: str) -> DataFrame:
+def camera_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "camera_frames")
 
 
-def _detections(spark: SparkSession, data_dir: str) -> DataFrame:
+def detection_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "detections")
 
 
-def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def gaia_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "star_catalog",
                       ["catalogue", "source_id", "ra", "dec", "phot_g_mean_mag"])
 
 
 def camera_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rollup(_cameras(spark, data_dir), _detections(spark, data_dir))
+    return rollup(camera_table(spark, data_dir), detection_table(spark, data_dir))
 
 
 def camera_rollup_zeropoint(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rollup_with_zeropoint(_cameras(spark, data_dir), _detections(spark, data_dir),
-                                 _catalog(spark, data_dir)).drop("field_no")
+    return rollup_with_zeropoint(camera_table(spark, data_dir), detection_table(spark, data_dir),
+                                 gaia_table(spark, data_dir)).drop("field_no")
 
 
 def field_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return (field_state(_cameras(spark, data_dir), _detections(spark, data_dir),
-                        _catalog(spark, data_dir))
+    return (field_state(camera_table(spark, data_dir), detection_table(spark, data_dir),
+                        gaia_table(spark, data_dir))
             .select(*FRAME_KEY, "field_no", "zeropoint"))
 
 
@@ -345,7 +345,7 @@ def guider_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def camera_fwhm_by_night(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fwhm_by_night(_cameras(spark, data_dir))
+    return fwhm_by_night(camera_table(spark, data_dir))
 
 
 def camera_focus_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -354,7 +354,7 @@ def camera_focus_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def camera_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    return availability(_cameras(spark, data_dir), _detections(spark, data_dir))
+    return availability(camera_table(spark, data_dir), detection_table(spark, data_dir))
 
 
 def group_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -363,22 +363,22 @@ def group_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cone_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cone(_cameras(spark, data_dir), _catalog(spark, data_dir))
+    return cone(camera_table(spark, data_dir), gaia_table(spark, data_dir))
 
 
 def crossmatch_detections(spark: SparkSession, data_dir: str) -> DataFrame:
-    return crossmatch(_cameras(spark, data_dir), _detections(spark, data_dir),
-                      _catalog(spark, data_dir))
+    return crossmatch(camera_table(spark, data_dir), detection_table(spark, data_dir),
+                      gaia_table(spark, data_dir))
 
 
 def detection_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return match_rate(_cameras(spark, data_dir), _detections(spark, data_dir),
-                      _catalog(spark, data_dir))
+    return match_rate(camera_table(spark, data_dir), detection_table(spark, data_dir),
+                      gaia_table(spark, data_dir))
 
 
 def field_star_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return field_stars(_cameras(spark, data_dir), _detections(spark, data_dir),
-                       _catalog(spark, data_dir))
+    return field_stars(camera_table(spark, data_dir), detection_table(spark, data_dir),
+                       gaia_table(spark, data_dir))
 
 
 def exposure_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -387,15 +387,15 @@ def exposure_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exposure_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    return throughput(read_table(spark, data_dir, "exposures"), _cameras(spark, data_dir),
-                      _detections(spark, data_dir), _catalog(spark, data_dir))
+    return throughput(read_table(spark, data_dir, "exposures"), camera_table(spark, data_dir),
+                      detection_table(spark, data_dir), gaia_table(spark, data_dir))
 
 
 def nightly_guiding_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return guiding_summary(_cameras(spark, data_dir), _detections(spark, data_dir),
-                           _catalog(spark, data_dir))
+    return guiding_summary(camera_table(spark, data_dir), detection_table(spark, data_dir),
+                           gaia_table(spark, data_dir))
 
 
 def nightly_transparency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return transparency(read_table(spark, data_dir, "exposures"), _cameras(spark, data_dir),
-                        _detections(spark, data_dir), _catalog(spark, data_dir))
+    return transparency(read_table(spark, data_dir, "exposures"), camera_table(spark, data_dir),
+                        detection_table(spark, data_dir), gaia_table(spark, data_dir))

@@ -51,7 +51,7 @@ def guide_holes(plugmap: DataFrame) -> DataFrame:
             .dropDuplicates(["plugid", "slot"]))
 
 
-def _frame_plugid(frames: DataFrame) -> DataFrame:
+def frame_plugid(frames: DataFrame) -> DataFrame:
     return frames.withColumn("plugid", F.concat(F.lit(PLUG_PREFIX),
                                                 exact_card(F.col("header"), "NAME")))
 
@@ -64,7 +64,7 @@ def _slot_array(m: Column, field: str, typ: str) -> Column:
 def plate_frame_rollup(frames: DataFrame, probes: DataFrame, plugmap: DataFrame,
                        drop_last: bool = True) -> DataFrame:
     """One row per object frame: RMS, seeing, airmass and 17-slot vectors."""
-    obj = _frame_plugid(object_frames(frames))
+    obj = frame_plugid(object_frames(frames))
     keyed = obj.select(*FRAME_KEY, "plugid")
     holes = guide_holes(plugmap)
     p = (probes.join(keyed, FRAME_KEY)
@@ -134,7 +134,7 @@ def field_zeropoints(frames: DataFrame, probes: DataFrame, plugmap: DataFrame,
     frame is matched to its nearest Gaia star within 3 arcsec; a probe with
     10 < G < 17 and flux > 0 gives G + 2.5 log10(flux).
     """
-    obj = _frame_plugid(object_frames(frames)).select(*FRAME_KEY, "plugid")
+    obj = frame_plugid(object_frames(frames)).select(*FRAME_KEY, "plugid")
     holes = guide_holes(plugmap)
     slot0 = holes.where(F.col("slot") == 0).select("plugid", "hole_ra", "hole_dec")
     pointing = (obj.join(slot0, "plugid", "left")
@@ -217,17 +217,17 @@ def photometry(fibers: DataFrame, plugmap: DataFrame, specid: int = 1) -> DataFr
 
 # Queries over an archive folder --------------------------------------------
 
-def _plate_inputs(spark: SparkSession, data_dir: str):
+def plate_inputs(spark: SparkSession, data_dir: str):
     return (read_table(spark, data_dir, "plate_frames"), read_table(spark, data_dir, "probes"),
             read_table(spark, data_dir, "plugmap"))
 
 
 def plate_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return plate_frame_rollup(*_plate_inputs(spark, data_dir))
+    return plate_frame_rollup(*plate_inputs(spark, data_dir))
 
 
 def probe_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    frames, probes, _ = _plate_inputs(spark, data_dir)
+    frames, probes, _ = plate_inputs(spark, data_dir)
     return probe_usage(frames, probes)
 
 
@@ -238,7 +238,7 @@ def plate_nightly_seeing(spark: SparkSession, data_dir: str) -> DataFrame:
 def plate_field_zeropoint(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = read_table(spark, data_dir, "star_catalog",
                          ["catalogue", "source_id", "ra", "dec", "phot_g_mean_mag"])
-    return field_zeropoints(*_plate_inputs(spark, data_dir), catalog)
+    return field_zeropoints(*plate_inputs(spark, data_dir), catalog)
 
 
 def crossmatch_within(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -236,7 +236,7 @@ def revisits(headers: DataFrame) -> DataFrame:
 
 # Queries over an archive folder --------------------------------------------
 
-def _inputs(spark: SparkSession, data_dir: str):
+def summary_inputs(spark: SparkSession, data_dir: str):
     headers = read_table(spark, data_dir, "summary_headers")
     fibers = read_table(spark, data_dir, "fibermap")
     catalog = read_table(spark, data_dir, "star_catalog",
@@ -245,12 +245,12 @@ def _inputs(spark: SparkSession, data_dir: str):
 
 
 def assign_sky_fibers(spark: SparkSession, data_dir: str) -> DataFrame:
-    headers, fibers, catalog = _inputs(spark, data_dir)
+    headers, fibers, catalog = summary_inputs(spark, data_dir)
     return assign_sky(fibers, pending_files(headers), catalog)
 
 
 def sky_fiber_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    headers, fibers, catalog = _inputs(spark, data_dir)
+    headers, fibers, catalog = summary_inputs(spark, data_dir)
     files = pending_files(headers)
     return fiber_yield(assign_sky(fibers, files, catalog), files)
 

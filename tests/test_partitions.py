@@ -8,7 +8,7 @@ from obsops.sinks.partitions import OutputExists, write_nightly, write_summaries
 
 
 def test_summary_outputs_are_not_overwritten(spark, small_dir, tmp_path):
-    headers, fibers, catalog = summaries._inputs(spark, small_dir)
+    headers, fibers, catalog = summaries.summary_inputs(spark, small_dir)
     rows = summaries.assign_sky(fibers, summaries.pending_files(headers), catalog)
     path = str(tmp_path / "summaries")
     write_summaries(rows, path)
@@ -34,7 +34,7 @@ def test_nightly_rollups_skip_existing_nights_unless_replaced(spark, small_dir,
 
 
 def test_rerun_replaces_only_listed_files(spark, small_dir, tmp_path):
-    headers, fibers, catalog = summaries._inputs(spark, small_dir)
+    headers, fibers, catalog = summaries.summary_inputs(spark, small_dir)
     path = str(tmp_path / "summaries")
     pending = summaries.pending_files(headers)
     write_summaries(summaries.assign_sky(fibers, pending, catalog), path)
@@ -51,7 +51,7 @@ def test_rerun_replaces_only_listed_files(spark, small_dir, tmp_path):
 
 
 def test_rerun_matches_the_sky_job_on_pending_files(spark, small_dir):
-    headers, fibers, catalog = summaries._inputs(spark, small_dir)
+    headers, fibers, catalog = summaries.summary_inputs(spark, small_dir)
     names = headers.where(F.col("flavour").isin("", "F")).select(
         F.element_at(F.split("path", "/"), -1).alias("name"))
     every = summaries.rerun(names, headers, fibers, catalog)
