@@ -96,11 +96,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``fields``, ``well_formed`` and the parsed date, sensor and value.
 
     ``obs`` is lower-cased (some files carry upper-case site names).
+
+    The split is produced by exploding a one-element array, so it is computed
+    once per line: a filter written later (on the sensor match, say) cannot be
+    rewritten by the optimizer into one copy of the regex split per
+    reference, which it would otherwise do when pushing the filter down.
     """
     f = F.col("fields")
     return (
         lines.withColumn("obs", F.lower(F.trim("obs")))
-        .withColumn("fields", split_fields(F.col("line")))
+        .withColumn("fields", F.explode(F.array(split_fields(F.col("line")))))
         .withColumn("well_formed", F.size(f) == 6)
         .withColumn("ts", F.when(F.col("well_formed"),
                                  utc_timestamp(F.concat_ws(" ", f[0], f[1]))))
@@ -147,10 +152,14 @@ def apply_formula(rule: Column, v: Column) -> Column:
 
 
 def calibrate(parsed: DataFrame) -> DataFrame:
-    """Attach ``rank`` (rule index), ``quantity``, ``mjd`` and ``cal``."""
+    """Attach ``rank`` (rule index), ``quantity``, ``mjd`` and ``cal``.
+
+    Like the line split, the rule index is a generated column so that the
+    pattern chain runs once per line however often later steps refer to it.
+    """
     rule = F.try_element_at(_rule_table(), F.col("rank") + 1)
     return (
-        parsed.withColumn("rank", rule_index(F.col("obs"), F.col("sensor")))
+        parsed.withColumn("rank", F.explode(F.array(rule_index(F.col("obs"), F.col("sensor")))))
         .withColumn("_rule", rule)
         .withColumn("quantity", F.col("_rule")["quantity"])
         .withColumn("cal", apply_formula(F.col("_rule"), F.col("raw")))
