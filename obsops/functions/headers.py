@@ -16,6 +16,21 @@ def card(header: Column, name: str) -> Column:
     return F.try_element_at(hit, F.lit(1))["value"]
 
 
+def upper_keys(header: Column) -> Column:
+    """The header with card names upper-cased.
+
+    Where a card appears in two spellings the first one is kept, as
+    :func:`card` does.  Built once per row, it turns later case-insensitive
+    lookups into plain key lookups.
+    """
+    entries = F.transform(F.map_entries(header),
+                          lambda e: F.struct(F.upper(e["key"]).alias("key"),
+                                             e["value"].alias("value")))
+    first = F.filter(entries, lambda e, i: ~F.exists(
+        F.slice(entries, F.lit(1), i), lambda p: p["key"] == e["key"]))
+    return F.map_from_entries(first)
+
+
 def exact_card(header: Column, name: str) -> Column:
     """Value of card ``name``, key compared exactly; NULL when absent."""
     return F.try_element_at(header, F.lit(name))

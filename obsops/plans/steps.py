@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from obsops.functions.headers import as_long, exact_card
+from obsops.functions.headers import as_long, exact_card, upper_keys
 from obsops.functions.time import mjd_from_timestamp
 from obsops.operators.guiding import (
     FRAME_KEY,
@@ -316,13 +316,8 @@ def scan_fits_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     Where a card appears in two spellings the first one is kept, as card
     lookups do.  Runs row by row, without a shuffle.
     """
-    entries = F.transform(F.map_entries("header"),
-                          lambda e: F.struct(F.upper(e["key"]).alias("key"),
-                                             e["value"].alias("value")))
-    first = F.filter(entries, lambda e, i: ~F.exists(
-        F.slice(entries, F.lit(1), i), lambda p: p["key"] == e["key"]))
     return (read_table(spark, data_dir, "camera_frames")
-            .select(*IMAGE_KEY, F.map_from_entries(first).alias("header")))
+            .select(*IMAGE_KEY, upper_keys(F.col("header")).alias("header")))
 
 
 def _merged(spark: SparkSession, data_dir: str) -> DataFrame:
