@@ -60,6 +60,8 @@ def write_nightly(rows: DataFrame, path: str, replace: bool = False) -> DataFram
         replace_where(spark, path, rows, nights, NIGHT_KEY)
         return nights
     fresh = nights.join(existing, NIGHT_KEY, "left_anti").checkpoint(eager=True)
+    if fresh.isEmpty():
+        return fresh
     (rows.join(fresh, NIGHT_KEY, "left_semi").write.mode("append")
      .partitionBy(*NIGHT_KEY).parquet(path))
     return fresh
