@@ -16,6 +16,25 @@ def card(header: Column, name: str) -> Column:
     return F.try_element_at(hit, F.lit(1))["value"]
 
 
+def card_names(header: Column) -> Column:
+    """The header's card names upper-cased, in map order.
+
+    Keep it as a column of its own and look cards up with
+    :func:`card_in`; each lookup is then a plain array search.
+    """
+    return F.transform(F.map_keys(header), lambda k: F.upper(k))
+
+
+def card_in(header: Column, names: Column, name: str) -> Column:
+    """Value of card ``name`` given the header's :func:`card_names`.
+
+    Same result as :func:`card`: the first entry whose name matches
+    case-insensitively, NULL when there is none.
+    """
+    pos = F.array_position(names, F.lit(name.upper()))
+    return F.get(F.map_values(header), (pos - F.lit(1)).cast("int"))
+
+
 def upper_keys(header: Column) -> Column:
     """The header with card names upper-cased.
 

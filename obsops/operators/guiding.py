@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obsops.functions.headers import as_double, card
+from obsops.functions.headers import as_double, card_in, card_names
 from obsops.functions.time import mjd_from_text
 
 FRAME_KEY = ["obs", "night", "indx"]
@@ -50,28 +50,33 @@ def camera_cards(cameras: DataFrame, with_pointing: bool = True) -> DataFrame:
     the detection count is supplied too).
     """
     order = card_order(with_pointing)
-    h = F.col("header")
-    present = {c: card(h, c).isNotNull() for c, _ in order}
+    h, names = F.col("header"), F.col("_names")
+
+    def lookup(c: str) -> Column:
+        return card_in(h, names, c)
+
+    present = {c: lookup(c).isNotNull() for c, _ in order}
     hard = [c for c, _ in order if c not in SOFT_CARDS]
     stop = None
     for i, c in enumerate(hard):
         stop = F.when(~present[c], F.lit(i)) if stop is None else stop.when(~present[c], F.lit(i))
-    out = cameras.withColumn("_stop", stop.otherwise(F.lit(len(hard))))
+    out = (cameras.withColumn("_names", card_names(h))
+           .withColumn("_stop", stop.otherwise(F.lit(len(hard)))))
     cols: dict[str, Column] = {}
     seen_hard = 0
     for c, name in order:
         if c in SOFT_CARDS:
             both = present["AZ"] & present["ALT"]
-            cols["v_" + name] = F.when(both, as_double(card(h, c))).otherwise(F.lit(float("nan")))
+            cols["v_" + name] = F.when(both, as_double(lookup(c))).otherwise(F.lit(float("nan")))
             supplied = F.col("_stop") >= seen_hard
         else:
-            text = card(h, c)
+            text = lookup(c)
             cols["v_" + name] = F.trim(text) if name == "date_obs" else as_double(text)
             supplied = F.col("_stop") > seen_hard
             seen_hard += 1
         cols["o_" + name] = F.when(supplied, F.col("camera"))
     cols["full"] = F.col("_stop") == len(hard)
-    return out.withColumns(cols).drop("_stop")
+    return out.withColumns(cols).drop("_stop", "_names")
 
 
 def merge_cameras(cards: DataFrame, star_counts: DataFrame, with_pointing: bool = True,
