@@ -129,7 +129,13 @@ def merge_cameras(cards: DataFrame, star_counts: DataFrame, with_pointing: bool
 
 
 def drop_last_frame(frames: DataFrame, all_frames: DataFrame | None = None) -> DataFrame:
-    """Leave out each (obs, night)'s frame with the largest indx."""
+    """Leave out each (obs, night)'s frame with the largest indx.
+
+    ``all_frames`` (FRAME_KEY columns) names the same frames more cheaply,
+    for instance the key columns of the camera table the frames were merged
+    from; the night's last indx is then found without building the frames
+    twice.
+    """
     source = all_frames if all_frames is not None else frames
     last = source.groupBy("obs", "night").agg(F.max("indx").alias("indx"))
     return frames.join(last, FRAME_KEY, "left_anti")

@@ -34,6 +34,7 @@ from obsops.operators.zeropoint import (
     project_detections,
     wcs_solutions,
 )
+from obsops.session import checkpoint_root
 from obsops.sources.tables import read_table
 
 ROLLUP_COLUMNS = ["obs", "night", "indx", "date_obs", "mjd", "ra", "dec", "az", "alt", "ipa",
@@ -51,7 +52,7 @@ def rollup(cameras: DataFrame, detections: DataFrame, drop_last: bool = True) ->
     """One row per frame with pointing, guiding offsets and per-camera values."""
     frames = merge_cameras(camera_cards(cameras), detection_counts(detections))
     if drop_last:
-        frames = drop_last_frame(frames)
+        frames = drop_last_frame(frames, cameras.select(*FRAME_KEY))
     return frames.select(*ROLLUP_COLUMNS)
 
 
@@ -78,7 +79,7 @@ def rollup_with_zeropoint(cameras: DataFrame, detections: DataFrame, catalog: Da
                           drop_last: bool = True) -> DataFrame:
     frames = field_state(cameras, detections, catalog)
     if drop_last:
-        frames = drop_last_frame(frames)
+        frames = drop_last_frame(frames, cameras.select(*FRAME_KEY))
     return frames.select(*ZP_ROLLUP_COLUMNS, "field_no")
 
 
@@ -216,7 +217,10 @@ def frames_for_exposures(exposures: DataFrame, frames: DataFrame,
     The interval test is an equi-join on (obs, night, time bucket), so no
     exposure meets every frame of its night.  Exposures with no frame inside
     take the frame nearest to their start (ties: lowest indx), found with
-    two ordered windows over the night's frames and exposures.
+    two ordered windows over the night's frames and exposures: the last frame
+    at or before the start and the first frame after it.  That first frame
+    after the start also tells whether any frame lies inside, so ``frames``
+    is read by just the interval join and the windows.
     """
     per_day = 86400.0 / bucket_seconds
     exp = (exposures.where(F.col("exptime") > 0)
@@ -231,23 +235,26 @@ def frames_for_exposures(exposures: DataFrame, frames: DataFrame,
               .where((F.col("mjd") > F.col("mjd_obs")) & (F.col("mjd") < F.col("mjd_end")))
               .select("exposure_id", "obs", "night", "indx", "mjd", "mjd_obs",
                       F.lit(True).alias("inside")))
-    lonely = exp.join(inside.select("exposure_id").distinct(), "exposure_id", "left_anti")
+    no_frame = F.lit(None).cast("struct<mjd:double,indx:bigint>")
     events = (fr.select("obs", "night", F.col("mjd").alias("t"), F.lit(0).alias("kind"),
                         F.struct("mjd", "indx").alias("frame"),
-                        F.lit(None).cast("long").alias("exposure_id"))
-              .unionByName(lonely.select("obs", "night", F.col("mjd_obs").alias("t"),
-                                         F.lit(1).alias("kind"),
-                                         F.lit(None).cast("struct<mjd:double,indx:bigint>")
-                                         .alias("frame"), "exposure_id")))
+                        F.lit(None).cast("long").alias("exposure_id"),
+                        F.lit(None).cast("double").alias("mjd_end"))
+              .unionByName(exp.select("obs", "night", F.col("mjd_obs").alias("t"),
+                                      F.lit(1).alias("kind"), no_frame.alias("frame"),
+                                      "exposure_id", "mjd_end")))
+    # Frames at an exposure's start time sort before it in both windows, so
+    # _prev may sit at the start and _next is strictly after it.
     before = (Window.partitionBy("obs", "night")
               .orderBy(F.col("t"), F.col("kind"), F.col("frame.indx").desc())
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     after = (Window.partitionBy("obs", "night")
-             .orderBy(F.col("t"), F.col("kind").desc(), F.col("frame.indx"))
+             .orderBy(F.col("t"), F.col("kind"), F.col("frame.indx"))
              .rowsBetween(Window.currentRow, Window.unboundedFollowing))
     near = (events.withColumn("_prev", F.last("frame", ignorenulls=True).over(before))
             .withColumn("_next", F.first("frame", ignorenulls=True).over(after))
-            .where(F.col("kind") == 1))
+            .where(F.col("kind") == 1)
+            .where(~F.coalesce(F.col("_next.mjd") < F.col("mjd_end"), F.lit(False))))
     dp = F.abs(F.col("_prev.mjd") - F.col("t"))
     dn = F.abs(F.col("_next.mjd") - F.col("t"))
     take_prev = F.col("_next").isNull() | (
@@ -270,7 +277,11 @@ def throughput(exposures: DataFrame, cameras: DataFrame, detections: DataFrame,
     linearly interpolated 50th, 25th and 75th percentiles.
     """
     frames = rollup(cameras, detections)
-    chosen = frames_for_exposures(exposures, frames)
+    # The (exposure, frame) pairs feed both the zero-point frame list and the
+    # final join; a reliable checkpoint (in the shared checkpoint folder)
+    # keeps the camera headers from being merged twice.
+    checkpoint_root(exposures.sparkSession)
+    chosen = frames_for_exposures(exposures, frames).checkpoint(eager=True)
     zps = image_zeropoints(chosen.select(*FRAME_KEY), cameras, detections, catalog,
                            *THROUGHPUT_G_RANGE)
     per_exp = (chosen.join(zps, FRAME_KEY)

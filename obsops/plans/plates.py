@@ -105,7 +105,7 @@ def plate_frame_rollup(frames: DataFrame, probes: DataFrame, plugmap: DataFrame,
                    _slot_array(F.col("_m"), "zero", "float").alias("zero"),
                    *[_slot_array(F.col("_m"), c, "float").alias(c) for c in PROBE_MEASURES]))
     if drop_last:
-        out = drop_last_frame(out)
+        out = drop_last_frame(out, keyed)
     return out
 
 

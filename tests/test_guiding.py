@@ -49,3 +49,48 @@ def test_focus_trend_worked_case(spark):
     three = got[3]
     assert three.n_frames == 1 and three.n_fwhm == 0
     assert three.focus_drift_per_hour is None and three.focus_fwhm_corr is None
+
+
+def _frames_by_definition(frames, exposures):
+    """Frame choice written out directly: inside frames, else the nearest."""
+    out = set()
+    for eid, obs, night, t0, exptime in exposures:
+        if not exptime > 0:
+            continue
+        t1 = t0 + exptime / 86400.0
+        same = [(indx, mjd) for o, n, indx, mjd in frames if (o, n) == (obs, night)]
+        inside = [(indx, mjd) for indx, mjd in same if t0 < mjd < t1]
+        if inside:
+            out |= {(eid, indx, True) for indx, _ in inside}
+        elif same:
+            indx, _ = min(same, key=lambda f: (abs(f[1] - t0), f[0]))
+            out.add((eid, indx, False))
+    return out
+
+
+def test_exposure_frames_against_definition(spark):
+    # Made-up frame and exposure times on a one-second grid so that frames sit
+    # exactly on exposure starts and ends and neighbours tie on distance.
+    import random
+
+    rng = random.Random(7)
+    sec = 1.0 / 86400.0
+    frames, seen = [], set()
+    for night in (60000, 60001):
+        for _ in range(40):
+            indx = rng.randrange(1, 200)
+            if (night, indx) in seen:
+                continue
+            seen.add((night, indx))
+            frames.append(("apo", night, indx, night + rng.randrange(0, 300) * 10 * sec))
+    exposures = []
+    for eid in range(60):
+        night = rng.choice((60000, 60001, 60002))
+        exposures.append((eid, "apo", night, night + rng.randrange(0, 300) * 10 * sec,
+                          float(rng.choice((0, 10, 20, 30, 900)))))
+    f_df = spark.createDataFrame(frames, "obs string, night int, indx long, mjd double")
+    e_df = spark.createDataFrame(
+        exposures, "exposure_id long, obs string, night int, mjd_obs double, exptime double")
+    got = {(r.exposure_id, r.indx, r.inside)
+           for r in G.frames_for_exposures(e_df, f_df).collect()}
+    assert got == _frames_by_definition(frames, exposures)
