@@ -65,13 +65,16 @@ def field_state(cameras: DataFrame, detections: DataFrame, catalog: DataFrame) -
     merged = merge_cameras(camera_cards(cameras, with_pointing=False),
                            detection_counts(detections), with_pointing=False,
                            with_field_inputs=True)
-    fields = segment_fields(merged)
-    firsts = fields.where("field_start").select(*FRAME_KEY, "field_no")
+    # The numbered frames feed both the first-frame zero points and the
+    # result; a reliable checkpoint (in the shared checkpoint folder) merges
+    # the headers and runs the per-night segmentation once.
+    checkpoint_root(cameras.sparkSession)
+    framed = merged.join(segment_fields(merged), FRAME_KEY).checkpoint(eager=True)
+    firsts = framed.where("field_start").select(*FRAME_KEY, "field_no")
     zps = image_zeropoints(firsts, cameras, detections, catalog, *ROLLUP_G_RANGE)
     field_zp = (firsts.join(zps, FRAME_KEY, "left")
                 .select("obs", "night", "field_no", "zeropoint"))
-    return (merged.join(fields, FRAME_KEY)
-            .join(field_zp, ["obs", "night", "field_no"], "left")
+    return (framed.join(field_zp, ["obs", "night", "field_no"], "left")
             .withColumn("zeropoint", F.col("zeropoint").cast("float")))
 
 
