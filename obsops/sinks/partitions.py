@@ -5,6 +5,11 @@
 * Nightly roll-ups: partitioned by (obs, night); nights that already have a
   roll-up are skipped unless ``replace`` is asked for, which rewrites exactly
   those nights (dynamic partition overwrite).
+
+Rows are clustered by their partition key before an append, so each night or
+bucket is written by one task as one file instead of one file per task that
+happens to hold some of its rows.  Both keys are bounded: a night holds at
+most 10,000 frames and a bucket 1,000 configurations.
 """
 
 from __future__ import annotations
@@ -36,7 +41,8 @@ def write_summaries(rows: DataFrame, path: str) -> None:
         found = clash.limit(5).collect()
         if found:
             raise OutputExists(f"summary outputs already exist: {[tuple(r) for r in found]}")
-    (with_bucket(rows).write.mode("append").partitionBy(*SUMMARY_PARTITIONS).parquet(path))
+    (with_bucket(rows).repartition(*SUMMARY_PARTITIONS)
+     .write.mode("append").partitionBy(*SUMMARY_PARTITIONS).parquet(path))
 
 
 def replace_summaries(rows: DataFrame, files: DataFrame, path: str) -> None:
@@ -54,7 +60,7 @@ def write_nightly(rows: DataFrame, path: str, replace: bool = False) -> DataFram
     existing = table_keys(spark, path, NIGHT_KEY)
     nights = rows.select(*NIGHT_KEY).distinct()
     if existing is None:
-        rows.write.mode("append").partitionBy(*NIGHT_KEY).parquet(path)
+        rows.repartition(*NIGHT_KEY).write.mode("append").partitionBy(*NIGHT_KEY).parquet(path)
         return nights
     if replace:
         replace_where(spark, path, rows, nights, NIGHT_KEY)
@@ -62,6 +68,6 @@ def write_nightly(rows: DataFrame, path: str, replace: bool = False) -> DataFram
     fresh = nights.join(existing, NIGHT_KEY, "left_anti").checkpoint(eager=True)
     if fresh.isEmpty():
         return fresh
-    (rows.join(fresh, NIGHT_KEY, "left_semi").write.mode("append")
+    (rows.join(fresh, NIGHT_KEY, "left_semi").repartition(*NIGHT_KEY).write.mode("append")
      .partitionBy(*NIGHT_KEY).parquet(path))
     return fresh
