@@ -7,7 +7,7 @@ lines) changes nothing once merged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from obsops.functions.stats import not_nan
@@ -146,15 +146,27 @@ def series_panels(series: DataFrame, obs: str | None = None, skip: int = 1) -> D
             .select("obs", "panel", "quantity", "mjd", "cal", "log_scale"))
 
 
+def _panel_quantities() -> Column:
+    """Map from site to the distinct quantities drawn on its panels."""
+    entries = []
+    for site, panels in PANELS.items():
+        quantities = list(dict.fromkeys(q for qs in panels.values() for q in qs))
+        entries += [F.lit(site), F.array(*[F.lit(q) for q in quantities])]
+    return F.create_map(*entries)
+
+
 def missing_quantities(series: DataFrame) -> DataFrame:
-    """Per site and UTC day with data, the panel quantities with no point."""
-    panels = _panel_table(series.sparkSession).select("obs", "quantity").distinct()
-    points = series.select("obs", "quantity", mjd_day(F.col("mjd")).alias("day"))
-    days = points.select("obs", "day").distinct()
-    expected = days.join(F.broadcast(panels), "obs")
-    present = points.distinct()
-    return expected.join(present, ["obs", "day", "quantity"], "left_anti").select(
-        "obs", "day", "quantity")
+    """Per site and UTC day with data, the panel quantities with no point.
+
+    One grouped pass: the quantities seen on a day (at most the few dozen a
+    site logs) are collected per (site, day) and taken from the site's panel
+    list.
+    """
+    seen = (series.groupBy("obs", mjd_day(F.col("mjd")).alias("day"))
+            .agg(F.collect_set("quantity").alias("_seen")))
+    wanted = F.element_at(_panel_quantities(), F.col("obs"))
+    return seen.select("obs", "day",
+                       F.explode(F.array_except(wanted, F.col("_seen"))).alias("quantity"))
 
 
 def daily_stats(series: DataFrame) -> DataFrame:
