@@ -142,8 +142,17 @@ def series_panels(series: DataFrame, obs: str | None = None, skip: int = 1) -> D
                          "left_semi")
     if skip > 1:
         points = stride_sample(points, ["obs", "quantity"], "mjd", skip, block_width=1.0)
-    return (panels.join(points, ["obs", "quantity"], "left")
-            .select("obs", "panel", "quantity", "mjd", "cal", "log_scale"))
+    # The points meet the panel list (a literal of a few dozen rows) in a
+    # broadcast join, so no quantity's points are gathered into one task;
+    # panel quantities without points come from the distinct (obs, quantity)
+    # pairs, which are combined before the shuffle.
+    cols = ["obs", "panel", "quantity", "mjd", "cal", "log_scale"]
+    drawn = points.join(F.broadcast(panels), ["obs", "quantity"]).select(*cols)
+    seen = points.select("obs", "quantity").distinct()
+    empty = (panels.join(seen, ["obs", "quantity"], "left_anti")
+             .withColumns({"mjd": F.lit(None).cast("double"), "cal": F.lit(None).cast("double")})
+             .select(*cols))
+    return drawn.unionByName(empty)
 
 
 def _panel_quantities() -> Column:
