@@ -305,6 +305,31 @@ def throughput(exposures: DataFrame, cameras: DataFrame, detections: DataFrame,
                     pick(2, 0.0, 5.0).alias("zp75")))
 
 
+def exposure_guiding_quality(exposures: DataFrame, cameras: DataFrame,
+                             detections: DataFrame) -> DataFrame:
+    """Per exposure (exptime > 0): how well it was guided.
+
+    The frames are those :func:`frames_for_exposures` picks (inside the
+    exposure, else the nearest one).  Returns the frame count, whether they
+    were inside, the median and largest guide RMS (0 and NaN left out) and
+    the median seeing (each frame's median camera FWHM, 0 left out).
+    Exposures on a night without guide frames are absent.
+    """
+    # Both the frame choice and the final join read the per-frame points; a
+    # reliable checkpoint merges the camera headers once.
+    checkpoint_root(exposures.sparkSession)
+    points = guider_points(rollup(cameras, detections)).checkpoint(eager=True)
+    chosen = frames_for_exposures(exposures, points)
+    g = F.col("gdrms").cast("double")
+    rms = F.when(~F.isnan(g) & (g != 0), g)
+    seeing = F.when(F.col("fwhm_median") > 0, F.col("fwhm_median").cast("double"))
+    return (chosen.join(points, FRAME_KEY)
+            .groupBy("exposure_id", "obs", "night")
+            .agg(F.count(F.lit(1)).alias("n_frames"), F.min("inside").alias("inside"),
+                 F.median(rms).alias("median_gdrms"), F.max(rms).alias("max_gdrms"),
+                 F.median(seeing).alias("median_fwhm")))
+
+
 def guiding_summary(cameras: DataFrame, detections: DataFrame, catalog: DataFrame) -> DataFrame:
     frames = rollup_with_zeropoint(cameras, detections, catalog)
     g = F.col("gdrms")
@@ -400,6 +425,12 @@ def exposure_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return frames_for_exposures(exposures, camera_rollup(spark, data_dir))
 
 
+def exposure_guiding(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exposure_guiding_quality(read_table(spark, data_dir, "exposures"),
+                                    camera_table(spark, data_dir),
+                                    detection_table(spark, data_dir))
+
+
 def exposure_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     return throughput(read_table(spark, data_dir, "exposures"), camera_table(spark, data_dir),
                       detection_table(spark, data_dir), gaia_table(spark, data_dir))

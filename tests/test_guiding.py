@@ -19,6 +19,7 @@ IMAGE = ["obs", "night", "indx", "camera"]
     (G.crossmatch_detections, "projected_matches", IMAGE + ["row_no"], 1e-7),
     (G.detection_match_rate, "match_rate", IMAGE, 1e-9),
     (G.exposure_frames, "exposure_frames", ["exposure_id", "indx"], 1e-6),
+    (G.exposure_guiding, "exposure_guiding", ["exposure_id"], 1e-6),
 ])
 def test_matches_reference_sql(spark, request, dir_name, job, sql, key, rel):
     data_dir = request.getfixturevalue(dir_name)
