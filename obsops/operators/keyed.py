@@ -28,16 +28,32 @@ def _check_columns(target: DataFrame, changes: DataFrame) -> None:
 
 def _one_per_key(changes: DataFrame, key: Sequence[str], order_col: str | None,
                  keep: str) -> DataFrame:
-    """One change per non-NULL key: the last (``keep='last'``) or first in order."""
+    """One change per non-NULL key: the last (``keep='last'``) or first in order.
+
+    A grouped ``max_by``/``min_by`` picks the change, so repeats of a key are
+    combined in each task before the shuffle and a key repeated across much
+    of the change set is never gathered into one task.  Rows with a NULL key
+    part are kept as they are.
+    """
     if order_col is None:
         return changes
-    ordering = F.col(order_col).desc() if keep == "last" else F.col(order_col).asc()
-    w = Window.partitionBy(*key).orderBy(ordering)
+    key = list(key)
+    others = [c for c in changes.columns if c not in key and c != order_col]
     nonnull = F.lit(True)
     for k in key:
         nonnull = nonnull & F.col(k).isNotNull()
-    return (changes.withColumn("_rank", F.when(nonnull, F.row_number().over(w)).otherwise(1))
-            .where(F.col("_rank") == 1).drop("_rank", order_col))
+    pick = F.max_by if keep == "last" else F.min_by
+    # NULL orders rank below every value: never last, always first.
+    order = F.struct(F.col(order_col).isNotNull(), F.col(order_col))
+    if others:
+        chosen = (changes.where(nonnull).groupBy(*key)
+                  .agg(pick(F.struct(*others), order).alias("_c"))
+                  .select(*key, *[F.col("_c")[c].alias(c) for c in others]))
+    else:
+        chosen = changes.where(nonnull).select(*key).distinct()
+    kept = changes.where(~nonnull).drop(order_col)
+    cols = [c for c in changes.columns if c != order_col]
+    return chosen.select(*cols).unionByName(kept.select(*cols))
 
 
 def upsert(target: DataFrame, changes: DataFrame, key: Sequence[str],

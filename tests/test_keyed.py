@@ -30,6 +30,38 @@ def test_upsert_is_idempotent_and_last_change_wins(spark):
     assert _rows(once) == _rows(twice) == [{"k": 1, "a": 2.0}, {"k": 2, "a": 3.0}]
 
 
+def test_repeated_keys_pick_by_order_against_brute_force(spark):
+    # Made-up change sets: many repeats of few keys, NULL orders among them
+    # (a NULL order is never last and always first), orders unique per key.
+    import random
+
+    rng = random.Random(3)
+    changes, used = [], set()
+    for i in range(400):
+        k, seq = rng.randrange(1, 6), rng.choice([None, *range(12)])
+        if (k, seq) not in used:
+            used.add((k, seq))
+            changes.append((k, float(i), seq))
+    df = spark.createDataFrame(changes, "k long, a double, seq int")
+    empty = spark.createDataFrame([], "k long, a double")
+
+    def expected(last):
+        out = []
+        for k in sorted({c[0] for c in changes}):
+            rows = [c for c in changes if c[0] == k]
+            nulls = [c for c in rows if c[2] is None]
+            valued = [c for c in rows if c[2] is not None]
+            if last:
+                pick = max(valued, key=lambda c: c[2]) if valued else nulls[0]
+            else:
+                pick = nulls[0] if nulls else min(valued, key=lambda c: c[2])
+            out.append({"k": k, "a": pick[1]})
+        return out
+
+    assert _rows(keyed.upsert(empty, df, ["k"], order_col="seq")) == expected(last=True)
+    assert _rows(keyed.insert_ignore(empty, df, ["k"], order_col="seq")) == expected(last=False)
+
+
 def test_insert_ignore_update_delete(spark):
     target = spark.createDataFrame([(1, 5.0), (2, 6.0)], "k long, a double")
     changes = spark.createDataFrame([(2, 9.0), (3, 1.0), (None, 4.0)], "k long, a double")
