@@ -58,7 +58,7 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
     drop = (lines.join(common, ["h1", "h2"])
             .filter(~F.struct("doc_id", "text_hash", "pos").eqNullSafe(F.col("first")))
             .groupBy(F.col("doc_id").alias("d_id"), F.col("text_hash").alias("d_hash"))
-            .agg(F.collect_set("pos").alias("drop")))
+            .agg(F.collect_set("pos").alias("drop")).hint("merge"))
     columns = [c for c in docs.columns if c != "n_removed"]
     row = F.struct(*[F.col(f"`{c}`") for c in columns])
     joined = docs.select(row.alias("row")).join(

@@ -97,7 +97,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHAR
 def repeat_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: each document, all columns, as often as :func:`mix` takes it."""
     times = (mix(docs).filter("copies > 0").groupBy("doc_id", "text_hash")
-             .agg(F.sum("copies").alias("total"), F.count("*").alias("rows")))
+             .agg(F.sum("copies").alias("total"), F.count("*").alias("rows")).hint("merge"))
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     given = docs.select(row.alias("row")).withColumn("k_hash", F.xxhash64("row.text"))
     copies = F.ceil(F.col("total") / F.col("rows")).cast("int")

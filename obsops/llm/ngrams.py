@@ -215,7 +215,8 @@ def near_duplicates(docs: DataFrame, n_words: int = N_WORDS, similarity: float =
     members = staged(sets.join(in_use, "id").select(
         "id", "set_a", "copies", "used",
         F.expr("transform(bands, b -> if(array_contains(used, b), b, 0L))").alias("slots")), "members")
-    ngrams = (texts.join(members.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    # The number of members follows the corpus, so they are merged, never broadcast.
+    ngrams = (texts.join(members.select(F.col("id").alias("doc_id")).hint("merge"), "doc_id", "left_semi")
               .mapInArrow(_sets(n_words), "id long, set_a long, ngrams array<long>")
               .groupBy("id", "set_a").agg(F.first("ngrams").alias("ngrams")))
     rows = members.join(ngrams, ["id", "set_a"]).select(
@@ -236,7 +237,7 @@ def near_duplicates(docs: DataFrame, n_words: int = N_WORDS, similarity: float =
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """The documents, all columns, with one left of each near-duplicate class."""
     kept = staged(near_duplicates(docs).filter("kept").groupBy("doc_id").agg(F.count("*").alias("n")), "kept")
-    rows = docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    rows = docs.join(kept.hint("merge"), docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
     return rows.dropDuplicates(["doc_id"]) if kept.filter("n > 1").limit(1).count() else rows
 
 
