@@ -176,45 +176,51 @@ def _backtrace(definition: bytes):
     return run
 
 
+PART = 100                  # texts encoded at once; their ids take much room as Python numbers
+
+
 def _whole(definition: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _pieces(definition).whole
         for batch in batches:
-            for at in range(0, batch.num_rows, 250):
-                part = batch.slice(at, 250)
-                ids = model.encode_as_numpy(part.column(2).fill_null("").to_pylist(), num_threads=1)
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(ids, pa.list_(pa.int32()))],
-                                                 names=["doc_id", "text_crc32", "ids"])
+            for at in range(0, batch.num_rows, PART):
+                doc_id, text = (c.slice(at, PART) for c in batch.columns)
+                texts = text.fill_null("").to_pylist()
+                ids = model.encode(texts, num_threads=1)
+                exact = [a == b for a, b in zip(model.decode(ids, num_threads=1), texts)]
+                yield pa.RecordBatch.from_arrays(
+                    [doc_id, pa.array(ids, pa.list_(pa.int32())), pa.array(exact)], names=["doc_id", "ids", "exact"])
 
     return run
 
 
 def encode_documents(docs: DataFrame, model: bytes, chunk: int = CHUNK) -> DataFrame:
-    """``doc_id``, ``text_crc32`` and ``ids`` (array of int) of every document.
+    """``doc_id``, ``ids`` (array of int) and ``exact`` of every document.
 
     ``model`` is the content of a sentencepiece byte-pair model.  The ids are
-    those of the sentencepiece library, without begin and end marks.  Texts
-    of more than ``chunk`` characters are encoded in chunks spread over the
-    cluster; equal ones once.  Null and empty texts have no ids.  Repeated
-    rows are encoded each; other columns are ignored.
+    those of the sentencepiece library, without begin and end marks; ``exact``
+    says whether they decode to the text.  Texts of more than ``chunk``
+    characters are encoded in chunks spread over the cluster; equal ones once.
+    Null and empty texts have no ids, and are exact.  Repeated rows are
+    encoded each; other columns are ignored.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                       F.coalesce(F.crc32(F.encode("text", "UTF-8")), F.lit(0)).alias("text_crc32"),
-                       F.col("text").cast("string").alias("text"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     giant = F.coalesce(F.length("text") > chunk, F.lit(False))
-    short = rows.filter(~giant).mapInArrow(_whole(model), "doc_id long, text_crc32 long, ids array<int>")
-    keyed = rows.filter(giant).select("doc_id", "text_crc32", F.xxhash64("text").alias("k1"),
-                                      F.xxhash64(F.lit(1), "text").alias("k2"), "text")
-    chunks = staged(keyed.select("k1", "k2", "text").dropDuplicates(_KEY).mapInArrow(
+    short = rows.filter(~giant).mapInArrow(_whole(model), "doc_id long, ids array<int>, exact boolean")
+    keyed = rows.filter(giant).select("doc_id", F.xxhash64("text").alias("k1"), F.xxhash64(F.lit(1), "text").alias("k2"),
+                                      F.crc32(F.encode("text", "UTF-8")).alias("text_crc32"), "text")
+    chunks = staged(keyed.select(*_KEY, "text").dropDuplicates(_KEY).mapInArrow(
         _chunks(model, chunk), "k1 long, k2 long, n long, text string, left array<int>, right array<int>")
         .repartition(*_KEY, "n"), "chunks")
     chosen = (chunks.mapInArrow(_matrices(model), "k1 long, k2 long, n long, n_left int, matrix array<double>")
               .groupBy(*_KEY).applyInPandas(_choose, "k1 long, k2 long, n long, a int, b int"))
     parts = chunks.join(chosen, [*_KEY, "n"]).select(*_KEY, "n", "text", "left", "right", "a", "b").mapInArrow(
         _backtrace(model), "k1 long, k2 long, n long, ids array<int>")
-    whole = parts.groupBy(*_KEY).agg(F.flatten(F.transform(
-        F.array_sort(F.collect_list(F.struct("n", "ids"))), lambda p: p["ids"])).alias("ids"))
-    return short.union(keyed.drop("text").join(whole, _KEY).select("doc_id", "text_crc32", "ids"))
+    whole = staged(parts.groupBy(*_KEY).agg(F.flatten(F.transform(
+        F.array_sort(F.collect_list(F.struct("n", "ids"))), lambda p: p["ids"])).alias("ids")), "giant-ids")
+    back = whole.withColumn("back", F.crc32(F.encode(decoded(F.col("ids"), model), "UTF-8")))
+    return short.union(keyed.drop("text").join(back, _KEY).select(
+        "doc_id", "ids", (F.col("back") == F.col("text_crc32")).alias("exact")))
 
 
 def decoded(ids: Column, model: bytes) -> Column:
@@ -222,23 +228,25 @@ def decoded(ids: Column, model: bytes) -> Column:
 
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        return pa.array(_pieces(model).whole.decode(column.fill_null([]).to_pylist(), num_threads=1), pa.string())
+        texts: list[str] = []
+        for at in range(0, len(column), PART):
+            part = column.slice(at, PART).to_pylist()
+            texts += _pieces(model).whole.decode([ids or [] for ids in part], num_threads=1)
+        return pa.array(texts, pa.string())
 
     return decode(ids)
 
 
-def encode_and_check(docs: DataFrame, model: str | None = None) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``ids`` and ``exact``: whether decoding gives the text back.
+def encode_with_model(docs: DataFrame, model: str | None = None) -> DataFrame:
+    """``doc_id``, ``n_tokens``, ``ids`` and ``exact`` with the model in a file.
 
-    ``model`` is a model file, by default the 32,000-piece one in the folder
-    that TOKENIZER_DIR names.
+    By default that is the 32,000-piece model in the folder that TOKENIZER_DIR names.
     """
     definition = Path(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).read_bytes()
-    back = F.crc32(F.encode(decoded(F.col("ids"), definition), "UTF-8"))
     return encode_documents(docs, definition).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", (back == F.col("text_crc32")).alias("exact"))
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "exact")
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and whether they decode to its text."""
-    return encode_and_check(read_documents(spark, data_dir))
+    return encode_with_model(read_documents(spark, data_dir))
