@@ -9,7 +9,7 @@ from obsops.llm.language import keep_identified
 from obsops.llm.lines import drop_boilerplate
 from obsops.llm.mixing import repeat_documents
 from obsops.llm.ngrams import drop_near_duplicates
-from obsops.llm.pieces import encode_and_check
+from obsops.llm.pieces import encode_with_model
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document of the mix."""
-    return encode_and_check(docs)
+    return encode_with_model(docs)
 
 
 STAGES = [
