@@ -129,7 +129,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     files = rows.groupBy(file.alias("file")).agg(
         F.min("doc_id").alias("first"), F.max(F.col("file_offset") + F.size("ids")).alias("n"))
     before = files.select("file", (F.sum("n").over(W.orderBy("first")) - F.col("n")).alias("before"))
-    return rows.withColumn("file", file).join(before, "file").select(
+    # One short row for each file, so broadcasting spares a shuffle of all ids.
+    return rows.withColumn("file", file).join(F.broadcast(before), "file").select(
         "doc_id", (F.col("before") + F.col("file_offset")).alias("start"), "ids")
 
 
