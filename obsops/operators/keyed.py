@@ -26,6 +26,19 @@ def _check_columns(target: DataFrame, changes: DataFrame) -> None:
         raise ValueError(f"change set columns not in the table: {unknown}")
 
 
+def _unique_changes(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The changes, failing if a key repeats: without an order none of them is the last."""
+    others = [c for c in changes.columns if c not in key]
+    nonnull = F.forall(F.array(*[F.col(k).isNotNull() for k in key]), lambda x: x)
+    kept = F.struct(*others) if others else F.struct(F.lit(1))
+    single = (changes.where(nonnull).groupBy(*key)
+              .agg(F.count(F.lit(1)).alias("_n"), F.any_value(kept).alias("_c"))
+              .where(F.when(F.col("_n") == 1, True).otherwise(
+                  F.raise_error(F.lit("a key repeats in the change set; give an order column")).cast("boolean"))))
+    chosen = single.select(*key, *[F.col("_c")[c].alias(c) for c in others])
+    return chosen.select(*changes.columns).unionByName(changes.where(~nonnull))
+
+
 def _one_per_key(changes: DataFrame, key: Sequence[str], order_col: str | None,
                  keep: str) -> DataFrame:
     """One change per non-NULL key: the last (``keep='last'``) or first in order.
@@ -35,9 +48,9 @@ def _one_per_key(changes: DataFrame, key: Sequence[str], order_col: str | None,
     of the change set is never gathered into one task.  Rows with a NULL key
     part are kept as they are.
     """
-    if order_col is None:
-        return changes
     key = list(key)
+    if order_col is None:
+        return _unique_changes(changes, key)
     others = [c for c in changes.columns if c not in key and c != order_col]
     nonnull = F.lit(True)
     for k in key:

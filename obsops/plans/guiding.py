@@ -397,7 +397,7 @@ def camera_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    dets = read_table(spark, data_dir, "detections", dedupe=False)
+    dets = read_table(spark, data_dir, "detections")
     return group_offsets(dets, ["obs", "night", "indx", "camera"], ["obs", "night"])
 
 

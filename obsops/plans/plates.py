@@ -88,8 +88,8 @@ def plate_frame_rollup(frames: DataFrame, probes: DataFrame, plugmap: DataFrame,
     airmass = F.coalesce(as_double(exact_card(h, "AIRMASS")), as_double(exact_card(h, "ARMASS")),
                          F.lit(-1.0))
     zero = F.lit(0.0)
-    gdrms = (F.when((F.coalesce(F.col("_n_rms"), F.lit(0)) == 0) | platscal.isNull(), zero)
-             .otherwise(F.sqrt("_ms") * F.lit(3600.0) / platscal))
+    gdrms = (F.when((F.coalesce(F.col("_n_rms"), F.lit(0)) == 0) | platscal.isNull() | (platscal == 0), zero)
+             .otherwise(F.sqrt("_ms") * F.try_divide(F.lit(3600.0), platscal)))
     out = (obj.join(per_frame, FRAME_KEY, "left").join(hole_pos, FRAME_KEY, "left")
            .select(*FRAME_KEY,
                    F.trim(exact_card(h, "DATE-OBS")).alias("date_obs"),

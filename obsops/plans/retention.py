@@ -9,6 +9,8 @@ result is a table for an operator to act on.
 
 from __future__ import annotations
 
+import re
+
 import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -100,11 +102,14 @@ def reclaimable(exposures: DataFrame) -> DataFrame:
 
 
 def inventory(files: DataFrame, pattern: str = "*.apz") -> DataFrame:
-    """Listed files whose name matches a shell-style pattern (``*``, ``?``)."""
-    esc = pattern.replace("\\", "\\\\").replace("%", "\\%").replace("_", "\\_")
-    like = esc.replace("*", "%").replace("?", "_")
-    name = F.regexp_extract(F.col("path"), r"([^/]*)$", 1)
-    return (files.where(name.like(like))
+    """Listed files that match a shell-style pattern.
+
+    ``*`` and ``?`` stand for characters within one folder or file name.  A
+    pattern with a slash is matched against the whole path, else the name.
+    """
+    signs = {"*": "[^/]*", "?": "[^/]"}
+    regex = "".join(signs.get(c, re.escape(c)) for c in pattern)
+    return (files.where(F.col("path").rlike(("^" if "/" in pattern else "(^|/)") + regex + "$"))
             .select("obs", "path", "size_bytes", "mtime", "dir_mtime",
                     F.regexp_extract("path", r"^(.*)/[^/]*$", 1).alias("directory")))
 

@@ -43,7 +43,7 @@ from obsops.sources.tables import read_table
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return telemetry.distinct_lines(read_table(spark, data_dir, "telemetry_lines", dedupe=False))
+    return telemetry.distinct_lines(read_table(spark, data_dir, "telemetry_lines"))
 
 
 def _well_formed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from obsops.sources.tables import read_table
 FILE_KEY = ["configuration_id", "flavour"]
 FIBER_KEY = ["configuration_id", "flavour", "positionerId", "fiberType"]
 SKY_RADIUS_ARCSEC = 3.0
+SURVEY_YEARS = (1980.0, 2060.0)
 # Labels given to an idle fibre found to point at empty sky.
 SKY_LABELS = {
     "firstcarton": "ops_sky_apogee_best_unassigned",
@@ -57,9 +58,14 @@ def pending_files(headers: DataFrame, skip_dirs: list[str] | None = None) -> Dat
 
 
 def epoch_year(header: Column) -> Column:
-    """The header's ``epoch`` (a Julian date) as a decimal year; NULL if absent."""
+    """The header's ``epoch`` (a Julian date) as a decimal year.
+
+    NULL if absent, not a number, or outside the survey's years, so that one
+    wrong epoch can't widen the star search of all other files.
+    """
     jd = as_double(exact_card(header, "epoch"))
-    return F.lit(2000.0) + (jd - F.lit(2451545.0)) / F.lit(365.25)
+    year = F.lit(2000.0) + (jd - F.lit(2451545.0)) / F.lit(365.25)
+    return F.when(year.between(*SURVEY_YEARS), year)
 
 
 def is_candidate() -> Column:
@@ -191,10 +197,11 @@ def typed_headers(headers: DataFrame) -> DataFrame:
     ``string``.
     """
     pairs = headers.select("path", F.explode("header").alias("key", "value"))
-    v = F.trim(F.col("value"))
+    v = F.regexp_replace("value", r"^\s+|\s+$", "")
+    number = v.try_cast("double")
     pairs = pairs.withColumns({
         "_long": v.rlike(_LONG_RE) & v.try_cast("long").isNotNull(),
-        "_double": v.rlike(_DOUBLE_RE) & v.try_cast("double").isNotNull(),
+        "_double": v.rlike(_DOUBLE_RE) & (F.abs(number) < float("inf")) | v.rlike(r"^[+-]?[nN][aA][nN]$"),
     })
     kinds = pairs.groupBy("key").agg(F.bool_and("_long").alias("is_long"),
                                      F.bool_and("_double").alias("is_double"))

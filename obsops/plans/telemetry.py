@@ -223,7 +223,7 @@ def daily_quantiles(series: DataFrame, accuracy: int = 10000) -> DataFrame:
 # Queries over an archive folder --------------------------------------------
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "telemetry_lines", dedupe=False)
+    return read_table(spark, data_dir, "telemetry_lines")
 
 
 def load_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:

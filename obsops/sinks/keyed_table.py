@@ -32,13 +32,15 @@ def read_keyed(spark: SparkSession, path: str) -> DataFrame:
         raise TableMissing(f"no table at {path}") from exc
 
 
-def _write(df: DataFrame, path: str, partition_by: Sequence[str] | None) -> None:
+def _write(df: DataFrame, path: str, partition_by: Sequence[str] | None) -> DataFrame:
+    """Replace the partitions that ``df`` has rows for; returns the rows written."""
     checkpoint_root(df.sparkSession)
     frozen = df.checkpoint(eager=True)
     writer = frozen.write.mode("overwrite")
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.parquet(path)
+    return frozen
 
 
 def create_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
@@ -99,7 +101,8 @@ def replace_where(spark: SparkSession, path: str, rows: DataFrame, match: DataFr
     """Replace the rows whose ``match`` columns appear in ``match`` by ``rows``.
 
     Only the partitions holding old or new rows are rewritten; the other rows
-    of those partitions survive.
+    of those partitions survive.  A partition left without rows is overwritten
+    by an empty file.
     """
     cols = match.columns
     try:
@@ -111,7 +114,13 @@ def replace_where(spark: SparkSession, path: str, rows: DataFrame, match: DataFr
         target.join(match, cols, "left_semi").select(*partition_by)).distinct()
     kept = (target.join(parts, list(partition_by), "left_semi")
             .join(match, cols, "left_anti"))
-    _write(kept.unionByName(rows.select(*target.columns)), path, partition_by)
+    folders = (target.select(*partition_by, F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("_folder"))
+               .distinct().join(parts, list(partition_by), "left_semi").checkpoint(eager=True))
+    written = _write(kept.unionByName(rows.select(*target.columns)), path, partition_by)
+    emptied = folders.join(written.select(*partition_by).distinct(), list(partition_by), "left_anti")
+    nothing = spark.createDataFrame([], target.drop(*partition_by).schema)
+    for row in emptied.select("_folder").toLocalIterator():
+        nothing.write.mode("overwrite").parquet(row["_folder"])
 
 
 def table_keys(spark: SparkSession, path: str, key: Sequence[str]) -> DataFrame | None:

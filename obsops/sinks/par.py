@@ -27,7 +27,7 @@ MANIFEST_SCHEMA = "path string, n_rows long"
 def quote(value) -> str:
     text = "" if value is None else str(value)
     if text == "" or any(c in text for c in " \t\"{}#"):
-        return '"' + text.replace('"', '\\"') + '"'
+        return '"' + text.replace("\\", "\\\\").replace('"', '\\"') + '"'
     return text
 
 

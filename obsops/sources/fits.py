@@ -49,7 +49,7 @@ def tform_of(values: pd.Series) -> str:
     if isinstance(first, (list, tuple, np.ndarray)):
         n = len(first)
         inner = np.asarray(first)
-        code = "J" if np.issubdtype(inner.dtype, np.integer) else "E"
+        code = {np.dtype("i4"): "J", np.dtype("i8"): "K", np.dtype("f4"): "E"}.get(inner.dtype, "D")
         return f"{n}{code}"
     if isinstance(first, (bool, np.bool_)):
         return "L"
@@ -85,7 +85,7 @@ def write_table(path: str, table: pd.DataFrame, names: dict[str, str] | None = N
             rows[c] = [b"T" if v else b"F" for v in col]
         elif form[0].isdigit() and not form.endswith("A"):
             n = int(_TFORM.match(form).group(1))
-            rows[c] = np.stack([np.asarray(v if v is not None else [np.nan] * n, dtype=float)
+            rows[c] = np.stack([np.asarray(v if v is not None else [np.nan if code in "ED" else 0] * n)
                                 for v in col]).astype(rows.dtype[c].base)
         else:
             rows[c] = col.to_numpy(dtype=float if code in "ED" else np.int64, na_value=np.nan
@@ -125,11 +125,13 @@ def read_tables(raw: bytes) -> list[pd.DataFrame]:
         width, nrows = int(cards.get("NAXIS1", 0)), int(cards.get("NAXIS2", 0))
         size = width * nrows if cards.get("XTENSION") == "BINTABLE" else 0
         if cards.get("XTENSION") == "BINTABLE":
-            fields = []
+            fields, logical = [], set()
             for i in range(1, int(cards["TFIELDS"]) + 1):
                 n, code = _TFORM.match(cards[f"TFORM{i}"]).groups()
                 n = int(n or 1)
                 name = cards[f"TTYPE{i}"]
+                if code == "L":
+                    logical.add(name)
                 if code == "A":
                     fields.append((name, f"S{n}"))
                 elif n > 1:
@@ -140,7 +142,9 @@ def read_tables(raw: bytes) -> list[pd.DataFrame]:
             frame = {}
             for name, *spec in fields:
                 col = rows[name]
-                if spec[0].startswith("S"):
+                if name in logical:
+                    frame[name] = col == b"T"
+                elif spec[0].startswith("S"):
                     frame[name] = [v.decode("ascii").rstrip("\0 ") for v in col]
                 elif col.ndim > 1:
                     frame[name] = [list(v.astype(v.dtype.newbyteorder("="))) for v in col]

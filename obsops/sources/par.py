@@ -10,7 +10,6 @@ Values stay text here; :func:`typed_rows` casts them to a caller's schema.
 from __future__ import annotations
 
 import re
-import shlex
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +21,14 @@ _ENUM = re.compile(r"typedef\s+enum\s*\{.*?\}\s*\w+\s*;", re.S)
 _FIELD = re.compile(r"^\s*(\w+)\s+(\w+)\s*(\[[^\]]*\])?\s*;", re.M)
 
 
+# A quoted value, a comment, or a bare word.
+_TOKEN = re.compile(r'"((?:[^"\\]|\\.)*)"|(#.*)|([^\s"#][^\s#]*)')
+
+
 def _tokens(line: str) -> list[str]:
-    lex = shlex.shlex(line, posix=True)
-    lex.whitespace_split = True
-    lex.commenters = "#"
-    return list(lex)
+    """The values of a line; in quotes, a backslash protects a quote or another backslash."""
+    return [re.sub(r'\\(["\\])', r"\1", m[1]) if m[1] is not None else m[3]
+            for m in _TOKEN.finditer(line) if m[2] is None]
 
 
 def _strip_declarations(text: str) -> str:
@@ -56,10 +58,10 @@ def parse_struct(text: str, struct: str) -> tuple[list[str], list[list[str]]]:
             names = [f.group(2) for f in _FIELD.finditer(m.group(1))]
     rows = []
     for line in _strip_declarations(text).splitlines():
-        s = line.strip()
-        if not s.startswith(struct + " ") and s != struct:
+        toks = _tokens(line)
+        if toks[:1] != [struct]:
             continue
-        toks = _tokens(s)[1:]
+        toks = toks[1:]
         values, i = [], 0
         while i < len(toks):
             if toks[i] == "{":

@@ -35,20 +35,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str,
-               columns: Sequence[str] | None = None,
-               dedupe: bool = True) -> DataFrame:
+               columns: Sequence[str] | None = None) -> DataFrame:
     """Read one archive table, optionally pruned to ``columns``.
 
-    With ``dedupe`` the repeated copies of a record (same natural key) are
-    reduced to one; the natural key columns are then always read.
+    Records are unique in every table but the raw logs, whose loaders drop
+    replayed lines themselves, so nothing is compared here.
     """
     df = spark.read.parquet(table_path(data_dir, name))
-    keys = TABLE_KEYS.get(name, [])
-    if columns is not None:
-        wanted = list(dict.fromkeys(list(columns) + (keys if dedupe else [])))
-        df = df.select(*wanted)
-    if dedupe and keys:
-        df = df.dropDuplicates(keys)
-    if columns is not None:
-        df = df.select(*columns)
-    return df
+    return df if columns is None else df.select(*columns)

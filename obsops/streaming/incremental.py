@@ -18,26 +18,40 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsops.sinks.keyed_table import TableMissing, read_keyed, replace_where
 
 EPOCH_COL = "_epoch"
+SHARE_COL = "_share"
+SHARES = 64
 
 
-def stage_batch(batch: DataFrame, epoch_id: int, staging_path: str) -> None:
-    """Write a micro-batch under its epoch; writing the same epoch again replaces it."""
-    (batch.withColumn(EPOCH_COL, F.lit(epoch_id).cast("long"))
+def share_of(group_cols: Sequence[str]) -> Column:
+    """The one of 64 shares of the staged rows that a group lies in."""
+    return F.pmod(F.xxhash64(*group_cols), F.lit(SHARES)).cast("int")
+
+
+def stage_batch(batch: DataFrame, epoch_id: int, staging_path: str, group_cols: Sequence[str]) -> list[int]:
+    """Write a micro-batch under its epoch and return the shares it touches.
+
+    Writing the same epoch again replaces it.
+    """
+    rows = batch.withColumn(SHARE_COL, share_of(group_cols))
+    (rows.withColumn(EPOCH_COL, F.lit(epoch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(EPOCH_COL).parquet(staging_path))
+     .partitionBy(SHARE_COL, EPOCH_COL).parquet(staging_path))
+    return [r[0] for r in rows.select(SHARE_COL).distinct().collect()]
 
 
-def staged(spark: SparkSession, staging_path: str) -> DataFrame | None:
+def staged(spark: SparkSession, staging_path: str, shares: Sequence[int]) -> DataFrame | None:
+    """All staged rows in the given shares; the files of others are not read."""
     try:
-        return read_keyed(spark, staging_path).drop(EPOCH_COL)
+        rows = read_keyed(spark, staging_path)
     except TableMissing:
         return None
+    return rows.where(F.col(SHARE_COL).isin(*shares)).drop(EPOCH_COL, SHARE_COL)
 
 
 def recompute_groups(spark: SparkSession, batch: DataFrame, epoch_id: int, staging_path: str,
@@ -45,9 +59,9 @@ def recompute_groups(spark: SparkSession, batch: DataFrame, epoch_id: int, stagi
                      compute: Callable[[DataFrame], DataFrame],
                      partition_by: Sequence[str]) -> None:
     """Stage the batch, then recompute and replace the groups it touches."""
-    stage_batch(batch, epoch_id, staging_path)
+    shares = stage_batch(batch, epoch_id, staging_path, group_cols)
     touched = batch.select(*group_cols).distinct()
-    rows = staged(spark, staging_path).join(touched, list(group_cols), "left_semi")
+    rows = staged(spark, staging_path, shares).join(touched, list(group_cols), "left_semi")
     result = compute(rows)
     replace_where(spark, output_path, result, touched, partition_by)
 
@@ -59,8 +73,8 @@ def file_stream(spark: SparkSession, folder: str, table: str, max_files: int | N
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    import os
-    if os.path.isdir(path):
+    folder_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if folder_path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(folder_path).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 

@@ -22,6 +22,7 @@ from obsops.streaming.incremental import (
     file_stream,
     recompute_groups,
     run_available,
+    share_of,
     stage_batch,
     staged,
 )
@@ -49,9 +50,9 @@ def telemetry_handler(spark: SparkSession, out_dir: str):
     checkpoint_root(spark)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        stage_batch(batch, epoch_id, staging)
+        shares = stage_batch(batch, epoch_id, staging, ["path"])
         paths = batch.select("path").distinct()
-        lines = staged(spark, staging).join(paths, "path", "left_semi")
+        lines = staged(spark, staging, shares).join(paths, "path", "left_semi")
         new = (telemetry.calibrated_lines(lines)
                .withColumn("day", mjd_day(F.col("mjd"))).withColumn("bucket", _bucket()))
         try:
@@ -90,10 +91,10 @@ def _night_handler(spark: SparkSession, out_dir: str, own: str, compute, det_sch
                "detections": f"{out_dir}/staged_detections"}
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        stage_batch(batch, epoch_id, staging[own])
+        shares = stage_batch(batch, epoch_id, staging[own], ["obs", "night"])
         nights = batch.select("obs", "night").distinct()
-        cams = staged(spark, staging["camera_frames"])
-        dets = staged(spark, staging["detections"])
+        cams = staged(spark, staging["camera_frames"], shares)
+        dets = staged(spark, staging["detections"], shares)
         if cams is None:
             return
         cams = cams.join(nights, ["obs", "night"], "left_semi")
@@ -166,14 +167,15 @@ def summaries_stream(spark: SparkSession, source_dir: str, out_dir: str, catalog
     result, rejects = f"{out_dir}/result", f"{out_dir}/rejects"
 
     def stage_fibers(batch: DataFrame, epoch_id: int) -> None:
-        stage_batch(batch, epoch_id, fib_stage)
+        stage_batch(batch, epoch_id, fib_stage, ["configuration_id"])
 
     def handle_headers(batch: DataFrame, epoch_id: int) -> None:
-        stage_batch(batch, epoch_id, hdr_stage)
-        headers = staged(spark, hdr_stage).dropDuplicates(TABLE_KEYS["summary_headers"])
+        shares = stage_batch(batch, epoch_id, hdr_stage, ["configuration_id"])
+        headers = staged(spark, hdr_stage, shares).dropDuplicates(TABLE_KEYS["summary_headers"])
         pending = summaries.pending_files(headers)
         try:
-            written = read_keyed(spark, result).select(
+            written = read_keyed(spark, result).where(
+                share_of(["configuration_id"]).isin(*shares)).select(
                 "configuration_id", F.col("flavour").alias("_out")).distinct()
         except TableMissing:
             written = None
@@ -186,7 +188,7 @@ def summaries_stream(spark: SparkSession, source_dir: str, out_dir: str, catalog
             stale = (written.withColumnRenamed("_out", "flavour")
                      .join(still, ["configuration_id", "flavour"], "left_anti"))
         todo = todo.drop("_out").checkpoint(eager=True)
-        fibers = staged(spark, fib_stage).dropDuplicates(TABLE_KEYS["fibermap"])
+        fibers = staged(spark, fib_stage, shares).dropDuplicates(TABLE_KEYS["fibermap"])
         rows = (summaries.assign_sky(fibers, todo, catalog)
                 .withColumn("bucket", (F.col("configuration_id") / 1000).cast("long")))
         match = rows.select("configuration_id", "flavour").distinct()
