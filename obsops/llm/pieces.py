@@ -61,10 +61,10 @@ class Pieces:
             return [(cut, cut)]
         return sorted({*found, (cut - 1, cut)})
 
-    def cut(self, text: str, near: int) -> tuple[int, list[State]]:
-        """The cut with the fewest states among those shortly before ``near``."""
+    def cut(self, text: str, near: int, after: int) -> tuple[int, list[State]]:
+        """The cut with the fewest states among those shortly before ``near``, but beyond ``after``."""
         best = (near, self.states(text, near))
-        for cut in range(near - 1, near - SEARCH, -1):
+        for cut in range(near - 1, max(after, near - SEARCH), -1):
             if len(best[1]) == 1:
                 break
             if len(found := self.states(text, cut)) < len(best[1]):
@@ -95,7 +95,7 @@ def split_text(model: Pieces, text: str, chunk: int = CHUNK) -> Iterator[tuple[s
     text = model.prefix + text
     at, left = 0, [(0, 0)]
     while at < len(text):
-        end, right = (len(text), [(len(text), len(text))]) if at + chunk >= len(text) else model.cut(text, at + chunk)
+        end, right = (len(text), [(len(text), len(text))]) if at + chunk >= len(text) else model.cut(text, at + chunk, at + chunk // 2)
         low, high = min(i for i, _ in left), max(j for _, j in right)
         yield text[low:high], [(i - low, j - low) for i, j in left], [(i - low, j - low) for i, j in right]
         at, left = end, right
