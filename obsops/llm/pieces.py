@@ -17,7 +17,6 @@ from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,6 +125,7 @@ def best_states(matrices: list[np.ndarray]) -> list[int]:
 
 _KEY = ["k1", "k2"]
 _SPANS = pa.list_(pa.int32())
+_CHOSEN = pa.schema({"k1": pa.int64(), "k2": pa.int64(), "n": pa.int64(), "a": pa.int32(), "b": pa.int32()})
 
 
 def _chunks(definition: bytes, chunk: int):
@@ -158,10 +158,13 @@ def _matrices(definition: bytes):
     return run
 
 
-def _choose(rows: pd.DataFrame) -> pd.DataFrame:
-    rows = rows.sort_values("n")
-    path = best_states([np.reshape(m, (k, -1)) for m, k in zip(rows["matrix"], rows["n_left"])])
-    return rows[[*_KEY, "n"]].assign(a=path[:-1], b=path[1:])
+def _choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        chosen = []
+        for k1, k2, chunks in zip(*(c.to_pylist() for c in batch.columns)):
+            path = best_states([np.reshape(c["matrix"], (c["n_left"], -1)) for c in chunks])
+            chosen += [{"k1": k1, "k2": k2, "n": c["n"], "a": a, "b": b} for c, a, b in zip(chunks, path, path[1:])]
+        yield pa.RecordBatch.from_pylist(chosen, _CHOSEN)
 
 
 def _backtrace(definition: bytes):
@@ -213,7 +216,8 @@ def encode_documents(docs: DataFrame, model: bytes, chunk: int = CHUNK) -> DataF
         _chunks(model, chunk), "k1 long, k2 long, n long, text string, left array<int>, right array<int>")
         .repartition(*_KEY, "n"), "chunks")
     chosen = (chunks.mapInArrow(_matrices(model), "k1 long, k2 long, n long, n_left int, matrix array<double>")
-              .groupBy(*_KEY).applyInPandas(_choose, "k1 long, k2 long, n long, a int, b int"))
+              .groupBy(*_KEY).agg(F.array_sort(F.collect_list(F.struct("n", "n_left", "matrix"))).alias("chunks"))
+              .mapInArrow(_choose, "k1 long, k2 long, n long, a int, b int"))
     parts = chunks.join(chosen, [*_KEY, "n"]).select(*_KEY, "n", "text", "left", "right", "a", "b").mapInArrow(
         _backtrace(model), "k1 long, k2 long, n long, ids array<int>")
     whole = staged(parts.groupBy(*_KEY).agg(F.flatten(F.transform(
