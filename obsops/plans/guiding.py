@@ -287,20 +287,30 @@ def throughput(exposures: DataFrame, cameras: DataFrame, detections: DataFrame,
     chosen = frames_for_exposures(exposures, frames).checkpoint(eager=True)
     zps = image_zeropoints(chosen.select(*FRAME_KEY), cameras, detections, catalog,
                            *THROUGHPUT_G_RANGE)
-    per_exp = (chosen.join(zps, FRAME_KEY)
-               .groupBy("exposure_id")
+    return exposure_quartiles(exposures, chosen, zps)
+
+
+def exposure_quartiles(exposures: DataFrame, chosen: DataFrame, zeropoints: DataFrame) -> DataFrame:
+    """Zero-point median and quartiles of each exposure's frames.
+
+    ``chosen`` comes from :func:`frames_for_exposures`, ``zeropoints`` holds
+    FRAME_KEY and ``zeropoint`` of the frames that have one.
+    """
+    key = ["obs", "night", "exposure_id"]
+    per_exp = (chosen.join(zeropoints, FRAME_KEY)
+               .groupBy(*key)
                .agg(F.count(F.lit(1)).alias("n"),
                     F.percentile("zeropoint", [0.5, 0.25, 0.75]).alias("q"),
                     F.first("zeropoint").alias("z")))
-    exp = exposures.where(F.col("exptime") > 0).select("obs", "night", "exposure_id")
+    exp = exposures.where(F.col("exptime") > 0).select(*key)
     n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
 
     def pick(i, none, one_offset):
         return (F.when(n == 0, F.lit(none)).when(n == 1, F.col("z") + F.lit(one_offset))
                 .otherwise(F.col("q")[i]))
 
-    return (exp.join(per_exp, "exposure_id", "left")
-            .select("obs", "night", "exposure_id", n.alias("n_frames"),
+    return (exp.join(per_exp, key, "left")
+            .select(*key, n.alias("n_frames"),
                     pick(0, 20.0, 0.0).alias("zp50"), pick(1, 30.0, -5.0).alias("zp25"),
                     pick(2, 0.0, 5.0).alias("zp75")))
 

@@ -16,6 +16,8 @@ from obsops.functions.time import mjd_from_text
 from obsops.operators.guiding import FRAME_KEY, drop_last_frame, segment_fields
 from obsops.operators.spatial import nearest_within, ranked_within
 from obsops.operators.zeropoint import gaia_stars
+from obsops.plans.guiding import THROUGHPUT_G_RANGE, exposure_quartiles, frames_for_exposures
+from obsops.session import checkpoint_root
 from obsops.sources.tables import read_table
 
 N_SLOTS = 17
@@ -142,22 +144,47 @@ def field_zeropoints(frames: DataFrame, probes: DataFrame, plugmap: DataFrame,
                         F.coalesce("hole_dec", F.lit(0.0)).alias("dec_early"),
                         F.lit(True).alias("has_cam2")))
     firsts = segment_fields(pointing).where("field_start").select(*FRAME_KEY)
-    first_holes = (firsts.join(obj, FRAME_KEY).join(holes, "plugid")
-                   .select(*FRAME_KEY, "slot", F.col("hole_ra").alias("ra"),
-                           F.col("hole_dec").alias("dec")))
-    matched = nearest_within(first_holes, gaia_stars(catalog), PROBE_MATCH_ARCSEC * ARCSEC,
-                             [*FRAME_KEY, "slot"])
-    good = (matched.join(probes.select(*FRAME_KEY, "slot", "flux"), [*FRAME_KEY, "slot"])
-            .where((F.col("g_mag") > PLATE_G_RANGE[0]) & (F.col("g_mag") < PLATE_G_RANGE[1])
-                   & ~F.isnan("flux") & (F.col("flux") > 0))
-            .withColumn("zp", F.col("g_mag") + F.lit(2.5) * F.log10(F.col("flux").cast("double"))))
-    per_field = good.groupBy(*FRAME_KEY).agg(F.count(F.lit(1)).cast("int").alias("n_probes"),
-                                            F.median("zp").alias("zeropoint"))
+    per_field = frame_zeropoints(firsts.join(obj, FRAME_KEY), probes, holes, catalog, *PLATE_G_RANGE)
     return (firsts.join(per_field, FRAME_KEY, "left")
             .select("obs", "night", F.col("indx").alias("first_indx"),
                     F.coalesce("n_probes", F.lit(0)).alias("n_probes"), "zeropoint"))
 
 
+def frame_zeropoints(frames: DataFrame, probes: DataFrame, holes: DataFrame, catalog: DataFrame,
+                     g_min: float, g_max: float) -> DataFrame:
+    """Median G + 2.5 log10(flux) over the guide holes of each frame.
+
+    ``frames`` holds FRAME_KEY and ``plugid``.  A hole is matched to its
+    nearest Gaia star once per plug map, not once per frame.  Frames without
+    a good probe are absent.
+    """
+    places = holes.select("plugid", "slot", F.col("hole_ra").alias("ra"), F.col("hole_dec").alias("dec"))
+    stars = nearest_within(places, gaia_stars(catalog), PROBE_MATCH_ARCSEC * ARCSEC, ["plugid", "slot"])
+    flux = F.col("flux").cast("double")
+    good = (frames.join(stars.where((F.col("g_mag") > g_min) & (F.col("g_mag") < g_max))
+                        .select("plugid", "slot", "g_mag"), "plugid")
+            .join(probes.select(*FRAME_KEY, "slot", "flux"), [*FRAME_KEY, "slot"])
+            .where(~F.isnan("flux") & (F.col("flux") > 0)))
+    return good.groupBy(*FRAME_KEY).agg(F.count(F.lit(1)).cast("int").alias("n_probes"),
+                                       F.median(F.col("g_mag") + F.lit(2.5) * F.log10(flux)).alias("zeropoint"))
+
+
+def plate_throughput(exposures: DataFrame, frames: DataFrame, probes: DataFrame, plugmap: DataFrame,
+                     catalog: DataFrame) -> DataFrame:
+    """Per plate-era exposure: zero-point median and quartiles of its guide frames.
+
+    Frames and the values for exposures without any are chosen as for the
+    guide cameras (:func:`obsops.plans.guiding.throughput`).
+    """
+    start = F.coalesce(mjd_from_text(exact_card(F.col("header"), "DATE-OBS")), F.lit(0.0))
+    obj = frame_plugid(object_frames(frames)).select(*FRAME_KEY, "plugid", start.alias("mjd"))
+    checkpoint_root(exposures.sparkSession)
+    chosen = frames_for_exposures(exposures, drop_last_frame(obj)).checkpoint(eager=True)
+    used = obj.select(*FRAME_KEY, "plugid").join(chosen, FRAME_KEY, "left_semi")
+    return exposure_quartiles(exposures, chosen, frame_zeropoints(
+        used, probes, guide_holes(plugmap), catalog, *THROUGHPUT_G_RANGE))
+
+
 def holes_crossmatch(plugmap: DataFrame, catalog: DataFrame,
                      radius_arcsec: float = HOLE_MATCH_ARCSEC, k: int = HOLE_MATCH_LIMIT):
     holes = plugmap.select("plugid", "row_no", "ra", "dec")

@@ -22,6 +22,7 @@ from obsops.operators.telemetry import (
     stride_positions,
     stride_sample,
 )
+from obsops.session import checkpoint_root
 from obsops.sources.tables import read_table
 
 SERIES_KEY = ["obs", "quantity", "mjd"]
@@ -209,6 +210,35 @@ def gaps(series: DataFrame, min_gap_hours: float = 1.0) -> DataFrame:
                     hours.alias("gap_hours")))
 
 
+def refills(series: DataFrame, min_rise: float = 10.0) -> DataFrame:
+    """Liquid-nitrogen refills of each site, with the hours since the one before.
+
+    A refill is a maximal run of readings, each higher than the one before,
+    that rises by at least ``min_rise``; the reading after the run must still
+    be that high, so a lone spike is none.  NaN readings are left out.  Runs
+    are found blockwise per day (:func:`latest_before`): at each reading that
+    doesn't rise, the run before it goes from the last such reading to the
+    reading just before.
+    """
+    level = series.where((F.col("quantity") == "ln2") & ~F.isnan("cal")).select("obs", "mjd", "cal")
+    # An unknown level after each site's last reading ends its last run.
+    end = level.groupBy("obs").agg((F.max("mjd") + 1).alias("mjd")).withColumn("cal", F.lit(None).cast("double"))
+    points = level.unionByName(end).withColumn("point", F.struct("mjd", "cal"))
+    paired = latest_before(points, ["obs"], "mjd", "point", block_width=1.0, out="top")
+    rises = F.coalesce(F.col("cal") > F.col("top.cal"), F.lit(False))
+    turns = paired.withColumn("turn", F.when(~rises, F.col("point")))
+    runs = latest_before(turns, ["obs"], "mjd", "turn", block_width=1.0, out="foot").where(
+        F.col("turn").isNotNull() & (F.col("top.mjd") > F.col("foot.mjd")))
+    stays = F.coalesce(F.col("cal") - F.col("foot.cal") >= min_rise, F.lit(True))
+    found = (runs.withColumn("rise", F.col("top.cal") - F.col("foot.cal"))
+             .where((F.col("rise") >= min_rise) & stays)
+             .select("obs", F.col("foot.mjd").alias("start_mjd"), F.col("top.mjd").alias("end_mjd"),
+                     F.col("foot.cal").alias("start_level"), F.col("top.cal").alias("end_level"), "rise"))
+    # About one refill a day, so a site's refills fit one window.
+    before = F.lag("end_mjd").over(Window.partitionBy("obs").orderBy("start_mjd"))
+    return found.withColumn("hours_since_previous", (F.col("start_mjd") - before) * F.lit(24.0))
+
+
 def daily_quantiles(series: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate daily 5/50/95th percentiles (rank error <= n/accuracy)."""
     q = F.percentile_approx("cal", [0.05, 0.5, 0.95], accuracy)
@@ -266,8 +296,33 @@ def telemetry_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_quantiles(load_telemetry(spark, data_dir))
 
 
+def ln2_fills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refills of liquid nitrogen, from the raw log of the coolant level."""
+    checkpoint_root(spark)
+    # The thinned series is read several times, the raw log just for it.
+    series = calibrated_series(read_table(spark, data_dir, "coolant_lines")).checkpoint(eager=True)
+    return refills(series)
+
+
 # Persisting the series ------------------------------------------------------
 
+def stored_series(spark: SparkSession, series_path: str) -> DataFrame:
+    """The series table that :func:`load_telemetry_into` keeps."""
+    return (spark.read.schema("quantity string, mjd double, cal double, obs string, day int")
+            .parquet(series_path).select(*SERIES_COLUMNS))
+
+
+def reload_newest_into(spark: SparkSession, lines: DataFrame, series_path: str, k: int = 5) -> None:
+    """Merge the readings of each site's ``k`` newest log files into the stored series.
+
+    The job to run over and over while logs grow: only the days that these
+    files touch are rewritten, and a second run changes nothing.
+    """
+    checkpoint_root(spark)
+    newest = newest_files(lines, k).select("path").checkpoint(eager=True)
+    load_telemetry_into(spark, lines.join(F.broadcast(newest), "path", "left_semi"), series_path)
+
+
 def load_telemetry_into(spark: SparkSession, lines: DataFrame, series_path: str,
                         rejects_path: str | None = None, stride: int = LOAD_STRIDE) -> None:
     """Load log lines into the keyed series table at ``series_path``.
