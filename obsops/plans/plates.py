@@ -348,3 +348,14 @@ def correct_mags(plugmap: DataFrame, holes: DataFrame, corrections: DataFrame,
     return m.select("plugid", "row_no", "plateId", "fiberId",
                     F.when(ok, new_mag).otherwise(F.col("mag")).alias("mag"),
                     ok.alias("corrected"), F.when(ok, F.col("Mag_Change")).alias("mag_change"))
+
+
+def attach_hole_magnitudes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """APOGEE and guide fibres with the magnitudes of their drilled holes."""
+    return attach_hole_mags(read_table(spark, data_dir, "plugmap"), read_table(spark, data_dir, "plate_holes"))
+
+
+def correct_magnitudes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """BOSS fibres with the magnitudes that were corrected afterwards."""
+    return correct_mags(read_table(spark, data_dir, "plugmap"), read_table(spark, data_dir, "plate_holes"),
+                        read_table(spark, data_dir, "mag_corrections"))
