@@ -7,68 +7,151 @@ from pyspark.sql import functions as F
 
 from obsops.llm.common import let, read_documents
 
-# Known licence sentences, normalised: lower case, runs of other characters than
-# letters and digits as one space.
-SENTENCES = {
-    "apache-notice": "licensed under the apache license version 2 0",
-    "apache-grant": "you may not use this file except in compliance with the license",
-    "apache-copy": "you may obtain a copy of the license at http www apache org licenses license 2 0",
-    "mit-notice": "released under the mit license",
-    "mit-licensed": "licensed under the mit license",
-    "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software "
-                 "and associated documentation files the software to deal in the software without restriction",
-    "mit-condition": "the above copyright notice and this permission notice shall be included in all copies or "
-                     "substantial portions of the software",
-    "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted "
-                 "provided that the following conditions are met",
-    "bsd-endorse": "neither the name of the copyright holder nor the names of its contributors may be used to endorse "
-                   "or promote products derived from this software without specific prior written permission",
-    "gpl3-notice": "this work is licensed under the gnu general public license version 3",
-    "gpl-grant": "this program is free software you can redistribute it and or modify it under the terms of the gnu "
-                 "general public license as published by the free software foundation",
-    "cc-by-nc-4": "licensed under cc by nc 4 0",
-    "cc-by-sa-4": "licensed under cc by sa 4 0",
-    "cc-by-4": "licensed under cc by 4 0",
-    "reserved": "all rights reserved",
-}
-
-# Licence and the sentences that state it, in order.  Rules are tried from the
-# top; a sentence that a rule has used is gone for those below.
-RULES = [
-    ("Apache-2.0", ["apache-notice", "apache-grant", "apache-copy"]),
-    ("Apache-2.0", ["apache-notice"]),
-    ("Apache-2.0", ["apache-grant", "apache-copy"]),
-    ("MIT", ["mit-notice", "mit-grant", "mit-condition"]),
-    ("MIT", ["mit-licensed", "mit-grant", "mit-condition"]),
-    ("MIT", ["mit-grant", "mit-condition"]),
-    ("MIT", ["mit-notice"]),
-    ("MIT", ["mit-licensed"]),
-    ("BSD-3-Clause", ["bsd-grant", "bsd-endorse"]),
-    ("BSD-2-Clause", ["bsd-grant"]),
-    ("GPL-3.0", ["gpl3-notice"]),
-    ("GPL", ["gpl-grant"]),
-    ("CC-BY-NC-4.0", ["cc-by-nc-4"]),
-    ("CC-BY-SA-4.0", ["cc-by-sa-4"]),
-    ("CC-BY-4.0", ["cc-by-4"]),
-    ("All-Rights-Reserved", ["reserved"]),
-]
+# Sentences are compared in lower case, with runs of other characters than letters
+# and digits as one space.  Line wraps, comment signs and quotes thus don't matter.
+# All entries are regular expressions; "license" also stands for "licence".
 
+# What comes before a licence's name in a notice, anywhere in a sentence.
+LEAD = (r"(?<!not )(?:(?:licensed|released|distributed|redistributed|published|available|provided|governed) "
+        r"(?:to you )?(?:under|by) (?:the |an |a )?(?:terms (?:and conditions )?of (?:the |an |a )?)?"
+        r"|licenses this file to you under the |spdx license identifier )")
 
-def known_sentences(text: Column) -> Column:
-    """Identifiers of the licence sentences in a text, in order.
+_GNU = {"AGPL": ("affero general", "agpl", ("3",)), "LGPL": ("(?:lesser|library) general", "lgpl", ("2 1", "3", "2")),
+        "GPL": ("general", "gpl", ("3", "2", "1"))}
+_CREATIVE = {"BY-NC-SA": "attribution non ?commercial share ?alike", "BY-NC-ND": "attribution non ?commercial no ?deriv(?:ative)?s",
+             "BY-NC": "attribution non ?commercial", "BY-SA": "attribution share ?alike",
+             "BY-ND": "attribution no ?deriv(?:ative)?s", "BY": "attribution"}
+
+
+def _dotted(version: str) -> str:
+    return version.replace(" ", ".") if " " in version else f"{version}.0"
+
+
+def _names() -> dict[str, str]:
+    """Licences and the names that notices give them; the first that fits counts."""
+    names = {
+        "Apache-2.0": r"apache(?: software)?(?: license)?(?: version)? (?:v ?)?2(?: 0)?",
+        "MIT": r"(?:mit|expat|mit x11|mit expat)(?: open source| style)? license|(?<=identifier )mit",
+        "BSD-3-Clause": r"(?:bsd 3 clause|(?:3 clause|three clause|new|modified|revised) bsd)(?: license)?",
+        "BSD-2-Clause": r"(?:bsd 2 clause|(?:2 clause|two clause|simplified) bsd|freebsd)(?: license)?",
+        "BSD": r"bsd(?: style)? license",
+        "MPL-2.0": r"(?:mozilla public license|mpl)(?: version)? (?:v ?)?2 0",
+        "GFDL": r"(?:gnu free documentation license|gfdl)",
+        "EPL-2.0": r"(?:eclipse public license|epl)(?: version)? (?:v ?)?2 0",
+        "EPL-1.0": r"(?:eclipse public license|epl)(?: version)? (?:v ?)?1 0",
+        "BSL-1.0": r"boost software license|(?<=identifier )bsl 1 0",
+        "ISC": r"isc license|(?<=identifier )isc",
+        "Zlib": r"zlib(?: libpng)? license|(?<=identifier )zlib",
+        "Unlicense": r"unlicense",
+        "CC0-1.0": r"(?:cc0|creative commons (?:cc0|zero))(?: (?:v ?)?1 0)?",
+    }
+    for short, (kind, letters, versions) in _GNU.items():
+        name = rf"(?:gnu {kind} public license|(?:gnu )?{letters})(?: {letters})?"
+        names |= {f"{short}-{_dotted(v)}": rf"{name}(?: version| license version)? ?(?:v ?)?{v}" for v in versions}
+        names[short] = name
+    for short, name in _CREATIVE.items():
+        either = rf"(?:cc {short.lower().replace('-', ' ')}|creative commons {name})"
+        names |= {f"CC-{short}-{_dotted(v)}": rf"{either}(?: license)?(?: version)? (?:v ?)?{v}"
+                  for v in ("4 0", "3 0", "2 5", "2 0", "1 0")}
+    return names
+
+
+def _sentences() -> dict[str, str]:
+    """Whole sentences and titles of the licences' own texts and headers."""
+    found = {
+        "apache-grant": r"you may not use this file except in compliance with the license you may obtain a copy of the "
+                        r"license at https? www apache org licenses license 2 0",
+        "apache-title": r"apache license version 2 0 january 2004",
+        "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software and "
+                     r"associated documentation files the software to deal in the software without restriction including "
+                     r"without limitation the rights to use copy modify merge publish distribute sublicense and or sell "
+                     r"copies of the software and to permit persons to whom the software is furnished to do so subject to "
+                     r"the following conditions",
+        "bsd-grant": r"redistribution and use in source and binary forms with or without modification are permitted "
+                     r"provided that the following conditions are met",
+        "bsd-advert": r"all advertising materials mentioning features or use of this software must display the following "
+                      r"acknowledge?ment",
+        "bsd-endorse": r"may be used to endorse or promote products derived from this software without specific prior "
+                       r"written permission",
+        "isc-grant": r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without "
+                     r"fee is hereby granted provided that the above copyright notice and this permission notice appear in "
+                     r"all copies",
+        "zlib-grant": r"permission is granted to anyone to use this software for any purpose including commercial "
+                      r"applications and to alter it and redistribute it freely subject to the following restrictions",
+        "bsl-title": r"boost software license version 1 0 august 17th 2003",
+        "mpl-grant": r"this source code form is subject to the terms of the mozilla public license v 2 0",
+        "mpl-title": r"mozilla public license version 2 0 1 definitions",
+        "mpl1-grant": r"the contents of this file are subject to the mozilla public license version 1 1",
+        "psf-title": r"python software foundation license version 2",
+        "gfdl-title": r"gnu free documentation license version 1 \d (?:march 2000|november 2002|3 november 2008)",
+        "epl2-title": r"eclipse public license v 2 0 the accompanying program",
+        "epl1-title": r"eclipse public license v 1 0 the accompanying program",
+        "unlicense-grant": r"this is free and unencumbered software released into the public domain",
+        "cc0-title": r"cc0 1 0 universal",
+        "reserved": r"all rights reserved",
+    }
+    dates = {"AGPL-3.0": "19 november 2007", "LGPL-3.0": "29 june 2007", "LGPL-2.1": "february 1999", "LGPL-2.0": "june 1991",
+             "GPL-3.0": "29 june 2007", "GPL-2.0": "june 1991", "GPL-1.0": "february 1989"}
+    for short, (kind, _, versions) in _GNU.items():
+        grant = rf"modify it under the terms of (?:version \d )?(?:of )?(?:the )?gnu {kind} public license"
+        by = "as published by the free software foundation"
+        for v in versions:
+            name = f"{short}-{_dotted(v)}"
+            found[f"{name.lower()}-grant"] = rf"{grant} (?:version {v}(?: 0)? {by}|{by} (?:inc )?(?:either )?version {v})"
+            found[f"{name.lower()}-title"] = rf"gnu {kind} public license version {v} {dates[name]}"
+        found[f"{short.lower()}-grant"] = rf"{grant} {by}"
+    for short, name in _CREATIVE.items():
+        for v in ("4 0", "3 0"):
+            found[f"cc-{short}-{_dotted(v)}-title".lower()] = (
+                rf"(?:creative commons )?{name} {v} (?:international public license|unported creative commons)")
+    return found
+
+
+NAMES = _names()
+SENTENCES = _sentences()
+
+
+def _rules() -> list[tuple[str, list[str]]]:
+    """Licence and the sentences that state it, in order.
 
-    A sentence ends at a line end, or at a full stop, question or exclamation
-    mark, colon or semicolon before white space.  Wrapped lines are joined
-    first where the next one starts in lower case.
+    Rules are tried from the top; a sentence that a rule has used is gone for
+    those below.  BSD texts differ by their conditions, and "All rights
+    reserved" is a part of them.
     """
-    joined = F.regexp_replace(text, r"(?<=[a-z,])[ \t]*\r?\n[ \t]*(?=[a-z])", " ")
-    parts = F.split(joined, r"[.!?:;]*\s*\n\s*|(?<=[.!?;])\s+")
-    names = F.create_map(*[F.lit(x) for name, sentence in SENTENCES.items() for x in (sentence, name)])
-    short = min(map(len, SENTENCES.values()))
-    # Normalising never lengthens a sentence.
-    likely = F.filter(parts, lambda s: F.length(s) >= short)
-    plain = F.transform(likely, lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}]+", " ")))
-    return F.transform(F.filter(plain, lambda s: s.isin(*SENTENCES.values())), lambda s: names[s])
+    bsd = {"BSD-4-Clause": ["bsd-grant", "bsd-advert", "bsd-endorse"], "BSD-3-Clause": ["bsd-grant", "bsd-endorse"],
+           "BSD-2-Clause": ["bsd-grant"]}
+    rules = [(name, [*start, *ids]) for name, ids in bsd.items() for start in (["reserved"], [])]
+    own = {"apache": "Apache-2.0", "mit": "MIT", "isc": "ISC", "zlib": "Zlib", "bsl": "BSL-1.0", "mpl": "MPL-2.0",
+           "mpl1": "MPL-1.1", "psf": "PSF-2.0", "gfdl": "GFDL", "epl2": "EPL-2.0", "epl1": "EPL-1.0", "unlicense": "Unlicense", "cc0": "CC0-1.0"}
+    spelt = own | {name.lower(): name for name in NAMES}
+    rules += [(name, [f"{name.lower()}-notice"]) for name in NAMES]
+    rules += [(spelt[x.rsplit("-", 1)[0]], [x]) for x in SENTENCES if x.endswith(("-grant", "-title")) and x != "bsd-grant"]
+    return rules + [("All-Rights-Reserved", ["reserved"])]
+
+
+RULES = _rules()
+
+
+def _either(patterns) -> str:
+    return "(?:" + "|".join(patterns) + ")"
+
+
+def _spelt(pattern: str) -> str:
+    return pattern.replace("license", "licen[cs]e")
+
+
+def known_sentences(text: Column) -> Column:
+    """Identifiers of the licence sentences in a text, in order, also where they are part of longer ones."""
+    plain = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")
+    known = rf"(?<![^ ])(?:{_either(SENTENCES.values())}|{LEAD}{_either(NAMES.values())})(?![^ ])"
+    found = F.regexp_extract_all(plain, F.lit(_spelt(known)), F.lit(0))
+
+    def identifier(s: Column) -> Column:
+        tests = [(x, rf"^(?:{p})$") for x, p in SENTENCES.items()]
+        tests += [(f"{x.lower()}-notice", rf"^{LEAD}(?:{p})$") for x, p in NAMES.items()]
+        return F.coalesce(*[F.when(s.rlike(_spelt(p)), F.lit(x)) for x, p in tests])
+
+    return F.transform(found, identifier)
 
 
 def matched_licences(found: Column) -> Column:
