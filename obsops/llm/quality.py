@@ -12,8 +12,9 @@ MIN_WORDS = 50
 MAX_REPEATED = 0.5          # share of words in repeated three-word windows
 FEATURES = ("x0", "x1", "x2", "x3")
 FLOOR = (0.05, 0.03, 0.05, 0.06)    # least standard deviation of each feature
-CORE = 0.75                 # share of a group that mean and covariance come from
-CONSISTENT = 1.49           # scales the core's covariance to that of normal data
+CORE = 0.5                  # share of a group that mean and covariance come from
+CONSISTENT = 2.11           # scales the core's covariance to that of normal data
+SMALL = 50                  # below so many documents, a group is judged by its language's estimates
 CUTOFF = 40.0               # squared distance beyond which a document is an outlier
 STARTS = 3
 ROUNDS = 4
@@ -103,9 +104,10 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
     """Minimum covariance determinant estimates for each ``same`` group.
 
     ``rows`` has ``same``, ``pick`` (a number that chooses starting halves)
-    and the features.  From several starts, the three quarters of a group
-    closest to its current mean are taken, and mean and covariance computed
-    anew, for a few rounds; the start with the smallest determinant wins.
+    and the features.  From several starts, the half of a group closest to its
+    current mean is taken, and mean and covariance computed anew, for a few
+    rounds; the start with the smallest determinant wins.  Outliers that make
+    up less than half of a group thus don't enter its estimates.
     All sums are combined before they are shuffled, so a group may be of any
     size.  The floors keep the covariance of constant features usable.
     """
@@ -126,24 +128,44 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
     return found.groupBy("same").agg(best.alias("best")).select("same", "best.*")
 
 
+def _group(pooled: Column | bool) -> Column:
+    """Whose estimates apply: those of a language and source, or of the whole language."""
+    pooled = F.lit(pooled) if isinstance(pooled, bool) else pooled
+    return F.struct("lang", F.when(~pooled, F.col("source")).alias("source"), pooled.alias("pooled")).alias("same")
+
+
+def _matching(rows: DataFrame, groups: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join on keys in which null equals null."""
+    right = groups.withColumnsRenamed({k: f"g_{k}" for k in keys})
+    on = [F.col(k).eqNullSafe(F.col(f"g_{k}")) for k in keys]
+    return rows.join(right, on, how)
+
+
 def judge_quality(docs: DataFrame) -> DataFrame:
     """Counts and verdict for every document, from whole texts.
 
     ``base_failed``: fewer than 50 words, or over half of them in repeated
     three-word windows.  The others are compared with the documents of their
-    language and source (null is a value of its own): ``distance`` is their
-    squared robust Mahalanobis distance, and ``kept`` is false beyond
-    ``CUTOFF``.  A group of one document is its own centre and stays.  Null
-    and empty texts have no words and fail.  Repeated rows are judged alike;
+    language and source (null is a value of its own), or of their whole language
+    if these are fewer than ``SMALL``: ``distance`` is their squared robust
+    Mahalanobis distance, and ``kept`` is false beyond ``CUTOFF``.  The only
+    document of a language is its own centre and stays.  Null and empty texts
+    have no words and fail.  Repeated rows are judged alike;
     other columns are ignored.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     counts = staged(text_statistics(docs).withColumn("base_failed", failed)
                     .withColumns(dict(zip(FEATURES, _features()))), "text-statistics")
-    same = F.struct("lang", "source").alias("same")
-    found = robust_estimates(counts.filter("not base_failed").select(
-        same, F.xxhash64("doc_id").alias("pick"), *FEATURES))
-    return counts.withColumn("same", F.struct("lang", "source")).join(found, "same", "left").select(
+    good = counts.filter("not base_failed")
+    picked = [F.xxhash64("doc_id").alias("pick"), *FEATURES]
+    sizes = staged(counts.groupBy("lang", "source").agg(F.count_if(~F.col("base_failed")).alias("n")), "group-sizes")
+    small = sizes.filter(F.col("n") < SMALL).select("lang", "source")
+    pooled = small.select("lang").distinct()
+    found = robust_estimates(
+        _matching(good, small, ["lang", "source"], "left_anti").select(_group(False), *picked).union(
+            _matching(good, pooled, ["lang"], "left_semi").select(_group(True), *picked)))
+    groups = sizes.select("lang", "source", _group(F.col("n") < SMALL)).join(found, "same", "left")
+    return _matching(counts, groups, ["lang", "source"], "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & F.coalesce(_distance() <= CUTOFF, F.lit(True))).alias("kept"),
         _distance().alias("distance"))

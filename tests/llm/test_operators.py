@@ -192,6 +192,19 @@ def test_quality_rejects_symbol_noise(spark):
     assert got[90]["n_repeat_words"] == 180
 
 
+def test_quality_rejects_noise_that_fills_much_of_a_source(spark):
+    draw = np.random.default_rng(6)
+    word = lambda: "".join(draw.choice(list("abcdefgh"), draw.integers(3, 8)))
+    clean = lambda n: [" ".join(word() for _ in range(200)) for _ in range(n)]
+    noise = lambda n: [" ".join(word() + "###" for _ in range(200)) for _ in range(n)]      # made up for the test
+    groups = [("s", clean(60), noise(40)), ("few", clean(2), noise(3)), (None, clean(3), [])]
+    data = [(t, s, ok) for s, good, bad in groups for ok, texts in ((True, good), (False, bad)) for t in texts]
+    docs = spark.createDataFrame([(i, t, "en", s) for i, (t, s, _) in enumerate(data)],
+                                 "doc_id long, text string, lang string, source string")
+    got = {r["doc_id"]: r["kept"] for r in quality.judge_quality(docs).collect()}
+    assert got == {i: ok for i, (_, _, ok) in enumerate(data)}
+
+
 def test_licences(spark):
     data = [(0, "x.\nReleased under the MIT License.\nAll rights reserved."), (1, None), (2, "Licensed under the Apache\nLicense."),
             (3, "Licensed under the Apache License, Version 2.0.\nYou may not use this file except in compliance\nwith the License.")]
