@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsops.llm.blocks import deal_blocks, link_blocks
@@ -109,9 +109,9 @@ def _signatures(n_words: int, bands: int, rows: int):
                             key = _mix(key * _BASE + np.minimum.reduceat(flat * times[k] + plus[k], start))
                         keys[full, b] = key.view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [rows_.column(0), pa.array(ident[0]), pa.array(ident[1]), pa.array(size),
+                    [rows_.column(0), rows_.column(2), pa.array(ident[0]), pa.array(ident[1]), pa.array(size),
                      pa.ListArray.from_arrays(np.arange(0, keys.size + 1, bands, dtype=np.int32), keys.ravel())],
-                    names=["doc_id", "set_a", "set_b", "size", "bands"])
+                    names=["doc_id", "row", "set_a", "set_b", "size", "bands"])
 
     return run
 
@@ -175,32 +175,23 @@ def _similar(similarity: float):
     return matches
 
 
-def near_duplicates(docs: DataFrame, n_words: int = N_WORDS, similarity: float = SIMILARITY,
-                    recall: float = RECALL) -> DataFrame:
-    """One row per document: ``doc_id``, ``class_id``, ``n_links``, ``kept``.
+def _row(docs: DataFrame) -> Column:
+    """What tells documents apart, as several may have one doc_id, or none."""
+    return F.xxhash64(docs["doc_id"].cast("long"), docs["text"])
 
-    Two documents are linked if the Jaccard similarity of their n-gram sets
-    is at least ``similarity``; a linked pair at exactly that similarity is
-    found with probability ``recall``, closer pairs more surely.  ``class_id``
-    is the smallest doc_id reachable by links, ``n_links`` counts the other
-    documents linked directly, and ``kept`` marks the one that stays for its
-    class.
 
-    Documents with equal sets are compared once, as one, and count as links
-    of each other.  A text of one to four words is a single n-gram; null,
-    empty and white-space texts link with nothing.  Repeated rows of one
-    doc_id count as separate documents; if their texts differ they share a
-    class.  Other columns of ``docs``
-    are ignored.
-    """
+def _classes(docs: DataFrame, n_words: int = N_WORDS, similarity: float = SIMILARITY,
+             recall: float = RECALL) -> DataFrame:
+    """The result of :func:`near_duplicates` with the ``row`` and n-gram set ``size`` of each document."""
     bands = band_count(similarity, ROWS, recall)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text"), _row(docs).alias("row"))
     signed = staged(texts.mapInArrow(
         _signatures(n_words, bands, ROWS),
-        "doc_id long, set_a long, set_b long, size long, bands array<long>"), "signatures")
+        "doc_id long, row long, set_a long, set_b long, size long, bands array<long>"), "signatures")
     sets = staged(signed.filter("size > 0").groupBy("set_a", "set_b").agg(
-        F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("size").alias("size"),
-        F.first("bands").alias("bands")).filter("id is not null"), "sets")
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("lead"),
+        F.count("*").alias("copies"), F.first("size").alias("size"), F.first("bands").alias("bands"))
+        .withColumn("id", F.col("lead.row")), "sets")
 
     met = sets.select("id", "size", F.explode("bands").alias("bucket"))
     buckets = (met.groupBy("bucket")
@@ -216,7 +207,7 @@ def near_duplicates(docs: DataFrame, n_words: int = N_WORDS, similarity: float =
         "id", "set_a", "copies", "used",
         F.expr("transform(bands, b -> if(array_contains(used, b), b, 0L))").alias("slots")), "members")
     # The number of members follows the corpus, so they are merged, never broadcast.
-    ngrams = (texts.join(members.select(F.col("id").alias("doc_id")).hint("merge"), "doc_id", "left_semi")
+    ngrams = (texts.join(members.select(F.col("id").alias("row")).hint("merge"), "row", "left_semi").select("row", "text")
               .mapInArrow(_sets(n_words), "id long, set_a long, ngrams array<long>")
               .groupBy("id", "set_a").agg(F.first("ngrams").alias("ngrams")))
     rows = members.join(ngrams, ["id", "set_a"]).select(
@@ -224,21 +215,53 @@ def near_duplicates(docs: DataFrame, n_words: int = N_WORDS, similarity: float =
     links = staged(link_blocks(deal_blocks(rows, buckets, BLOCK), _similar(similarity)), "near-links")
 
     groups = connected_components(links.select(F.col("id").alias("a"), F.col("root").alias("b")))
-    classes = (sets.select("set_a", "set_b", "id", "copies")
+    leads = staged(groups.join(sets.select("id", "lead"), "id").groupBy("component_id")
+                   .agg(F.min("lead").alias("first")), "leads")
+    led = staged(groups.join(leads, "component_id").select("id", "first"), "led")
+    classes = (sets.select("set_a", "set_b", "id", "copies", "lead")
                .join(links.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
-               .join(groups, "id", "left"))
-    first = F.coalesce("component_id", "id", "doc_id")
+               .join(led, "id", "left")
+               .select("set_a", "set_b", "copies", "links", F.coalesce("first", "lead").alias("first")))
+    alone = F.col("first").isNull()
     return (signed.join(classes, ["set_a", "set_b"], "left")
-            .select("doc_id", first.alias("class_id"),
+            .select("doc_id", "row", "size", F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("class_id"),
                     F.coalesce(F.col("copies") - 1 + F.coalesce("links", F.lit(0)), F.lit(0)).alias("n_links"),
-                    F.col("doc_id").eqNullSafe(first).alias("kept")))
+                    (alone | (F.col("row") == F.col("first.row"))).alias("kept")))
+
+
+def near_duplicates(docs: DataFrame, n_words: int = N_WORDS, similarity: float = SIMILARITY,
+                    recall: float = RECALL) -> DataFrame:
+    """One row per document: ``doc_id``, ``class_id``, ``n_links``, ``kept``.
+
+    Two documents are linked if the Jaccard similarity of their n-gram sets
+    is at least ``similarity``; a linked pair at exactly that similarity is
+    found with probability ``recall``, closer pairs more surely.  ``class_id``
+    is the smallest doc_id reachable by links, ``n_links`` counts the other
+    documents linked directly, and ``kept`` marks the one that stays for its
+    class.
+
+    Documents with equal sets are compared once, as one, and count as links
+    of each other.  A text of one to four words is a single n-gram; null,
+    empty and white-space texts link with nothing.  Rows that share a doc_id,
+    or have none, count as separate documents and share a class only if their
+    texts are linked; ``class_id`` is null if no document of a class has an
+    id.  Other columns of ``docs`` are ignored.
+    """
+    return _classes(docs, n_words, similarity, recall).select("doc_id", "class_id", "n_links", "kept")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents, all columns, with one left of each near-duplicate class."""
-    kept = staged(near_duplicates(docs).filter("kept").groupBy("doc_id").agg(F.count("*").alias("n")), "kept")
-    rows = docs.join(kept.hint("merge"), docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
-    return rows.dropDuplicates(["doc_id"]) if kept.filter("n > 1").limit(1).count() else rows
+    """The documents, all columns, with one left of each near-duplicate class.
+
+    Documents without words are no duplicates of each other, so all stay.
+    """
+    kept = staged(_classes(docs).filter("kept").groupBy("row").agg(F.count("*").alias("n"), F.max("size").alias("size")),
+                  "kept")
+    among = lambda rows: docs.join(rows.hint("merge"), _row(docs) == rows["row"], "left_semi")
+    repeated = kept.filter("n > 1 and size > 0")
+    if not repeated.limit(1).count():
+        return among(kept)
+    return among(kept.filter("n = 1 or size = 0")).union(among(repeated).dropDuplicates(["doc_id", "text"]))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,6 +73,15 @@ def test_one_document_of_each_class_stays(docs):
         r["doc_id"] for r in ngrams.near_duplicates(docs).filter("kept").distinct().collect())
 
 
+def test_unrelated_documents_with_one_id_stay(spark):
+    texts = [" ".join(f"{topic}{i}" for i in range(40)) for topic in ("sea", "hill", "town", "road")]
+    near = texts[0] + " end"
+    data = [(7, texts[0]), (7, texts[1]), (None, texts[2]), (None, texts[3]), (None, near), (None, texts[2]), (9, near),
+            (None, ""), (None, "")]
+    left = ngrams.drop_near_duplicates(spark.createDataFrame(data, "doc_id long, text string"))
+    assert Counter(map(tuple, left.collect())) == Counter(data[:4] + data[7:])
+
+
 def test_near_vectors(spark, monkeypatch):
     monkeypatch.setattr(vectors, "BLOCK", 16)
     draw = np.random.default_rng(2)
