@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from obsops.sinks.store import write_file
+
 # Field types of the summary fibre table as declared in the written files.
 FIBERMAP_FIELDS = [
     ("positionerId", "int"), ("fiberType", "FIBERTYPE"), ("fiberId", "int"),
@@ -20,6 +22,11 @@ FIBERMAP_FIELDS = [
     ("dec", "double"), ("firstcarton", "char"), ("program", "char"), ("category", "char"),
     ("mag", "float[5]"), ("gaia_g_mag", "float"), ("bp_mag", "float"), ("rp_mag", "float"),
 ]
+# Field types of the plug maps of plates.
+PLUGMAP_FIELDS = [
+    ("plateId", "int"), ("designid", "int"), ("holeType", "char"), ("objType", "char"), ("spectrographId", "int"),
+    ("fiberId", "int"), ("ra", "double"), ("dec", "double"), ("mag", "float[5]"),
+]
 FIBERTYPE_ENUM = ["BOSS", "APOGEE", "METROLOGY", "NONE"]
 MANIFEST_SCHEMA = "path string, n_rows long"
 
@@ -75,21 +82,17 @@ def export_groups(df: DataFrame, keys: Sequence[str], out_dir: str, file_name,
 
     ``file_name`` maps a group's key values (a dict) to a relative path.
     """
-    cols = list(keys) + [n for n, _ in fields if n not in keys] + ([header_col] if header_col else [])
+    cols = list(dict.fromkeys([*keys, *(n for n, _ in fields), *order, *([header_col] if header_col else [])]))
 
     def write(pdf: pd.DataFrame) -> pd.DataFrame:
         key = {k: pdf[k].iloc[0] for k in keys}
         rel = file_name(key)
         path = os.path.join(out_dir, rel)
-        os.makedirs(os.path.dirname(path), exist_ok=True)
         rows = pdf.sort_values(list(order)) if order else pdf
         header = rows[header_col].iloc[0] if header_col else {}
         header = dict(header) if header is not None else {}
         text = render(header, struct, fields, rows, enums)
-        tmp = path + ".partial"
-        with open(tmp, "w") as fh:
-            fh.write(text)
-        os.replace(tmp, path)
+        write_file(path, text.encode())
         return pd.DataFrame({"path": [path], "n_rows": [len(rows)]})
 
     return df.select(*cols).groupBy(*keys).applyInPandas(write, MANIFEST_SCHEMA)
@@ -111,5 +114,11 @@ def export_summaries(fibers: DataFrame, headers: DataFrame, out_dir: str) -> Dat
                          enums={"FIBERTYPE": FIBERTYPE_ENUM}, order=["positionerId", "fiberType"])
 
 
+def export_plug_maps(holes: DataFrame, out_dir: str) -> DataFrame:
+    """One parameter file per plug map, its holes in order."""
+    return export_groups(holes, ["plugid"], out_dir, lambda key: f"{key['plugid']}.par", "PLUGMAPOBJ",
+                         PLUGMAP_FIELDS, order=["row_no"])
+
+
 def with_file_key(df: DataFrame) -> DataFrame:
     return df.withColumn("bucket", F.floor(F.col("configuration_id") / 1000))
