@@ -13,8 +13,13 @@ import re
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from obsops.sinks.store import write_file
 
 BLOCK = 2880
 _TFORM = re.compile(r"^\s*(\d*)([LJKEDA])")
@@ -98,8 +103,7 @@ def write_table(path: str, table: pd.DataFrame, names: dict[str, str] | None = N
     for i, (c, form) in enumerate(forms.items(), start=1):
         cards += [_card(f"TTYPE{i}", names.get(c, c)), _card(f"TFORM{i}", form)]
     data = _pad(rows.tobytes(), b"\0")
-    with open(path, "wb") as fh:
-        fh.write(primary + _header(cards) + data)
+    write_file(path, primary + _header(cards) + data)
 
 
 def _parse_cards(raw: bytes, start: int) -> tuple[dict, int]:
@@ -159,22 +163,26 @@ def scan_tables(spark: SparkSession, path: str, schema: str, glob: str = "*.fits
     """Rows of every binary table in the matching files, with path and row_no.
 
     ``schema`` is a DDL string for the table columns to return (names as in
-    the files); each file is decoded in the task that reads it.
+    the files); each file is decoded in the task that reads it.  NaN stays NaN.
     """
-    columns = [c.strip().split()[0] for c in schema.split(",")]
+    schema = f"path string, row_no int, {schema}"
+    types = to_arrow_schema(T.StructType.fromDDL(schema))
+
+    def column(table: pd.DataFrame, field: pa.Field) -> pa.Array:
+        if field.name not in table.columns:
+            return pa.nulls(len(table), field.type)
+        return pa.array(table[field.name].to_numpy(), from_pandas=False).cast(field.type)
 
     def run(batches):
-        for pdf in batches:
-            for p, content in zip(pdf["path"], pdf["content"]):
-                for table in read_tables(bytes(content)):
-                    frame = pd.DataFrame({"path": p, "row_no": np.arange(len(table), dtype=np.int32)})
-                    for c in columns:
-                        frame[c] = table[c] if c in table.columns else None
-                    yield frame
+        for batch in batches:
+            for p, content in zip(batch.column(0), batch.column(1)):
+                for table in read_tables(content.as_py()):
+                    table = table.assign(path=p.as_py(), row_no=np.arange(len(table), dtype=np.int32))
+                    yield pa.RecordBatch.from_arrays([column(table, f) for f in types], names=types.names)
 
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", "true").load(path).select("path", "content"))
-    return files.mapInPandas(run, f"path string, row_no int, {schema}")
+    return files.mapInArrow(run, schema)
 
 
 def export_groups(df: DataFrame, keys: list[str], out_dir: str, file_name,
@@ -185,11 +193,8 @@ def export_groups(df: DataFrame, keys: list[str], out_dir: str, file_name,
     def write(pdf: pd.DataFrame) -> pd.DataFrame:
         key = {k: pdf[k].iloc[0] for k in keys}
         path = os.path.join(out_dir, file_name(key))
-        os.makedirs(os.path.dirname(path), exist_ok=True)
         rows = pdf.sort_values(order).reset_index(drop=True) if order else pdf
-        tmp = path + ".partial"
-        write_table(tmp, rows, names)
-        os.replace(tmp, path)
+        write_table(path, rows, names)
         return pd.DataFrame({"path": [path], "n_rows": [len(rows)]})
 
     return df.groupBy(*keys).applyInPandas(write, "path string, n_rows long")
