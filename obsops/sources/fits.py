@@ -14,7 +14,7 @@ import re
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from obsops.sinks.store import write_file
 
 BLOCK = 2880
+FRAMES = 200                # frames whose rows share a file
 _TFORM = re.compile(r"^\s*(\d*)([LJKEDA])")
 _NUMPY = {"L": "S1", "J": ">i4", "K": ">i8", "E": ">f4", "D": ">f8"}
 _CARD = re.compile(r"^([A-Z0-9_-]{1,8})\s*=\s*(.*)$")
@@ -204,6 +205,15 @@ def nightly_file_name(key: dict) -> str:
     return f"{key['obs']}/{int(key['night'])}/gcam-{int(key['night'])}.fits"
 
 
+def frame_block() -> Column:
+    """Number of a frame's block in its night: files of whole nights would grow without bound."""
+    return F.floor(F.col("indx") / FRAMES).cast("int")
+
+
+def block_file_name(key: dict) -> str:
+    return f"{key['obs']}/{int(key['night'])}/gcam-{int(key['night'])}-{int(key['block']):04d}.fits"
+
+
 def with_nan(df: DataFrame, columns: list[str]) -> DataFrame:
     """Missing floats become NaN in the files."""
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(float("nan"))) for c in columns})

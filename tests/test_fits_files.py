@@ -5,7 +5,8 @@ import pandas as pd
 
 from obsops.plans.files import export_rollups_to
 from obsops.plans import guiding
-from obsops.sources.fits import read_tables, scan_tables, write_table
+from obsops.sources.fits import (block_file_name, export_groups, frame_block, read_tables, scan_tables,
+                                 write_table)
 
 
 def test_binary_table_round_trip(tmp_path):
@@ -37,3 +38,11 @@ def test_rollup_export_reads_back(spark, small_dir, tmp_path):
     for r in rollup.collect():
         g = got[(r.night, r.indx)]
         assert g[0] == r.gdrms and g[1] == list(r.fwhm)
+
+
+def test_long_nights_are_written_as_several_files(spark, tmp_path):
+    rows = spark.range(1000).selectExpr("'apo' AS obs", "60000 AS night", "id AS indx")
+    files = export_groups(rows.withColumn("block", frame_block()), ["obs", "night", "block"], str(tmp_path),
+                          block_file_name).collect()
+    assert [r["n_rows"] for r in files] == [200] * 5
+    assert scan_tables(spark, str(tmp_path), "indx long").select("indx").distinct().count() == 1000
