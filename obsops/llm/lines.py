@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsops.llm.common import SPACE, read_documents, staged
+from obsops.llm.common import SPACE, let, read_documents, staged
 
 MIN_SITES = 10
 SKETCH_BITS = 10            # 2**bits registers: about 3 % standard error
@@ -63,8 +63,10 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
     row = F.struct(*[F.col(f"`{c}`") for c in columns])
     joined = docs.select(row.alias("row")).join(
         drop, F.col("row.doc_id").eqNullSafe(F.col("d_id")) & (F.xxhash64("row.text") == F.col("d_hash")), "left")
-    rest = F.when(F.col("drop").isNull(), F.col("row.text")).otherwise(F.expr(
-        "array_join(filter(split(row.text, '\\n'), (x, i) -> not array_contains(drop, i)), '\\n')"))
+    # The places to keep are found by hashing, so that time grows with the lines, not with their square.
+    kept = let(F.split("row.text", "\n"), lambda all_lines: F.array_join(
+        F.transform(F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "drop"), lambda i: all_lines[i]), "\n"))
+    rest = F.when(F.col("drop").isNull(), F.col("row.text")).otherwise(kept)
     return joined.select(
         *[rest.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in columns],
         F.greatest(F.size("drop"), F.lit(0)).alias("n_removed"))

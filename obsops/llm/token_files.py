@@ -10,19 +10,24 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from obsops.llm.common import read_documents
+from obsops.llm.common import read_documents, staged
 from obsops.session import scratch_path
 
 END = 1
-MOST_WORDS = 1_500_000      # words that a worker remembers
+MOST_WORDS = 600_000        # words that a worker remembers
+DOCUMENTS = 1000            # encoded at once
+# Marks at the end of a word, which is then looked up without them.
+MARKS = r'(\pL)([!#$%&*,.:;?)"-]+)([\t-\r ]|$)'
 ORC = {"orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01", "orc.row.index.stride": "2000",
        "orc.stripe.size": str(32 << 20)}
 
@@ -30,23 +35,29 @@ ORC = {"orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01", "or
 class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
-    For tokenizers whose tokens never cross white space and which drop it.
+    For tokenizers that drop white space, and whose tokens cross neither it
+    nor the border between a word's letters and the marks after them; others
+    are refused.
     """
 
     def __init__(self, definition: str, end: int):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.end = Tokenizer.from_str(definition), end
+        sample = "One word,  two (words)...\nÉté!? it's 42.\t"
+        whole = self.tokenizer.encode(sample, add_special_tokens=False).ids
         self.forget()
+        if self.encode(pa.array([sample]))[0].tolist() != [*whole, end]:
+            raise ValueError("the tokens of this tokenizer don't keep within words")
 
     def forget(self) -> None:
-        self.number = {None: 0}                          # None: the end of a document
-        self.ids = np.full(1 << 16, self.end, np.uint32)
-        self.start, self.length, self.used = np.zeros(1 << 16, np.int64), np.ones(1 << 16, np.int64), 1
+        self.number = {"": 0}                     # white space at either end of a text gives an empty word
+        self.ids = np.zeros(1 << 16, np.uint32)
+        self.start, self.length, self.used = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64), 0
 
-    def _learn(self, words: list[bytes]) -> None:
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        sizes = np.array([len(e) for e in found], np.int64)
+    def _learn(self, words: list[str]) -> None:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        sizes = np.array([len(ids) for ids in found], np.int64)
         first, total = len(self.number), int(sizes.sum())
         while self.used + total > len(self.ids):
             self.ids = np.resize(self.ids, 2 * len(self.ids))
@@ -54,28 +65,27 @@ class WordEncoder:
             self.start, self.length = (np.resize(x, 2 * len(x)) for x in (self.start, self.length))
         self.start[first: first + len(words)] = self.used + np.cumsum(sizes) - sizes
         self.length[first: first + len(words)] = sizes
-        self.ids[self.used: self.used + total] = np.fromiter((i for e in found for i in e.ids), np.uint32, total)
+        self.ids[self.used: self.used + total] = np.fromiter(chain.from_iterable(found), np.uint32, total)
         self.used += total
         self.number.update(zip(words, range(first, first + len(words))))
 
-    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and the number of each text's, with the end id."""
         if len(self.number) > MOST_WORDS:
             self.forget()
-        words, sizes = [], []
-        for text in texts:
-            own = text.split()                           # at ASCII white space
-            words += own
-            words.append(None)
-            sizes.append(len(own) + 1)
-        if new := [w for w in set(words) if w not in self.number]:
-            for at in range(0, len(new), 10_000):
-                self._learn(new[at: at + 10_000])
-        number = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
+        split = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, MARKS, r"\1 \2\3"))
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        new = [w for w in distinct if w not in self.number]
+        for at in range(0, len(new), 10_000):
+            self._learn(new[at: at + 10_000])
+        number = np.array([self.number[w] for w in distinct], np.int64)[words.indices.to_numpy()]
+
         length = self.length[number]
-        before = np.cumsum(length) - length
-        ids = self.ids[np.repeat(self.start[number] - before, length) + np.arange(length.sum())]
-        return ids, np.add.reduceat(length, np.cumsum([0, *sizes[:-1]]))
+        ends = np.concatenate([[0], np.cumsum(length)])
+        ids = self.ids[np.repeat(self.start[number] - ends[:-1], length) + np.arange(ends[-1])]
+        text_ends = ends[split.offsets.to_numpy() - split.offsets[0].as_py()]
+        return np.insert(ids, text_ends[1:], self.end), np.diff(text_ends) + 1
 
 
 @lru_cache(maxsize=1)
@@ -89,10 +99,9 @@ def _encode(definition: str, end: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         at = 0
         for batch in batches:
-            for k in range(0, batch.num_rows, 250):
-                part = batch.slice(k, 250)
-                texts = part.column(1).fill_null("").cast(pa.binary()).to_pylist()
-                ids, sizes = _encoder(definition, end).encode(texts)
+            for k in range(0, batch.num_rows, DOCUMENTS):
+                part = batch.slice(k, DOCUMENTS)
+                ids, sizes = _encoder(definition, end).encode(part.column(1).fill_null(""))
                 offset = at + np.cumsum(sizes) - sizes
                 at += len(ids)
                 yield pa.RecordBatch.from_arrays(
@@ -107,7 +116,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int = END) ->
     """Encode whole texts and write them to the new folder ``path``, by ascending doc_id.
 
     ``tokenizer`` is a definition file of the tokenizers library whose tokens
-    keep within words.  Each document ends with the id ``end``; null and empty
+    keep within words, as :class:`WordEncoder` checks.  Each document ends with the id ``end``; null and empty
     texts hold that alone.  Files follow each other in the order of doc_id,
     null first; ``file_offset`` is the number of ids before a document in its
     file.  Repeated rows are written each.  Other columns are ignored.
@@ -128,9 +137,9 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     file = F.col("_metadata.file_name")
     files = rows.groupBy(file.alias("file")).agg(
         F.min("doc_id").alias("first"), F.max(F.col("file_offset") + F.size("ids")).alias("n"))
-    before = files.select("file", (F.sum("n").over(W.orderBy("first")) - F.col("n")).alias("before"))
-    # One short row for each file, so broadcasting spares a shuffle of all ids.
-    return rows.withColumn("file", file).join(F.broadcast(before), "file").select(
+    # A short row for each file; stored, so that Spark knows its size and spares the ids a shuffle if it can.
+    before = staged(files.select("file", (F.sum("n").over(W.orderBy("first")) - F.col("n")).alias("before")), "file-starts")
+    return rows.withColumn("file", file).join(before, "file").select(
         "doc_id", (F.col("before") + F.col("file_offset")).alias("start"), "ids")
 
 
