@@ -7,12 +7,19 @@ from pyspark.sql import functions as F
 
 from obsops.llm.common import let, read_documents
 
-# Sentences are compared in lower case, with runs of other characters than letters
-# and digits as one space.  Line wraps, comment signs and quotes thus don't matter.
-# All entries are regular expressions; "license" also stands for "licence".
-
-# What comes before a licence's name in a notice, anywhere in a sentence.
-LEAD = (r"(?<!not )(?:(?:licensed|released|distributed|redistributed|published|available|provided|governed) "
+# A sentence ends at a full stop, but for one after a single letter ("v. 2.0"), or at a
+# line without letters and digits.  Sentences are compared in lower case, with runs of
+# other characters than letters and digits as one space.  Line wraps, comment signs and
+# quotes thus don't matter.  All entries are regular expressions that fit a part of a
+# sentence, or its end with "$"; "license" also stands for "licence".
+END = r"(?<![^\p{L}\p{N}]\p{L})[.!?]+(?=[^\p{L}\p{N}]|$)|\n[^\p{L}\p{N}\n]*(?=\n)"
+# A word that each known sentence has.
+CLUE = (r"(?i)licen[cs]e|permission|permitted|rights reserved|acknowledg|unencumbered|not evil|apache|bsd|gpl|gfdl|zlib"
+        r"|cc0|creative commons|\b(?:mpl|epl|isc|cc)\b")
+
+# What comes before a licence's name in a notice, unless the sentence denies it.
+LEAD = (r"(?<!(?:\bnot|\bnever|\bnor|\blonger|\bcannot|n t) (?:yet |ever |officially |currently )?(?:be |been |being )?)"
+        r"(?:(?:licensed|released|distributed|redistributed|published|available|provided|governed) "
         r"(?:to you )?(?:under|by) (?:the |an |a )?(?:terms (?:and conditions )?of (?:the |an |a )?)?"
         r"|licenses this file to you under the |spdx license identifier )")
 
@@ -57,35 +64,38 @@ def _names() -> dict[str, str]:
 
 
 def _sentences() -> dict[str, str]:
-    """Whole sentences and titles of the licences' own texts and headers."""
+    """Sentences and titles of the licences' own texts and headers."""
+    mit = (r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+           r"documentation files the software to deal in the software without restriction including without limitation the "
+           r"rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit "
+           r"persons to whom the software is furnished to do so")
+    isc = (r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby "
+           r"granted")
     found = {
-        "apache-grant": r"you may not use this file except in compliance with the license you may obtain a copy of the "
-                        r"license at https? www apache org licenses license 2 0",
+        "apache-terms": r"you may not use this file except in compliance with the license",
+        "apache-address": r"https? www apache org licenses license 2 0",
         "apache-title": r"apache license version 2 0 january 2004",
-        "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software and "
-                     r"associated documentation files the software to deal in the software without restriction including "
-                     r"without limitation the rights to use copy modify merge publish distribute sublicense and or sell "
-                     r"copies of the software and to permit persons to whom the software is furnished to do so subject to "
-                     r"the following conditions",
+        "mit-grant": rf"{mit} subject to the following conditions",
+        "mit-0-grant": rf"{mit}$",
+        "json-good": r"the software shall be used for good not evil",
         "bsd-grant": r"redistribution and use in source and binary forms with or without modification are permitted "
                      r"provided that the following conditions are met",
         "bsd-advert": r"all advertising materials mentioning features or use of this software must display the following "
                       r"acknowledge?ment",
         "bsd-endorse": r"may be used to endorse or promote products derived from this software without specific prior "
                        r"written permission",
-        "isc-grant": r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without "
-                     r"fee is hereby granted provided that the above copyright notice and this permission notice appear in "
-                     r"all copies",
+        "isc-grant": rf"{isc} provided that the above copyright notice and this permission notice appear in all copies",
+        "0bsd-grant": rf"{isc}$",
         "zlib-grant": r"permission is granted to anyone to use this software for any purpose including commercial "
                       r"applications and to alter it and redistribute it freely subject to the following restrictions",
         "bsl-title": r"boost software license version 1 0 august 17th 2003",
         "mpl-grant": r"this source code form is subject to the terms of the mozilla public license v 2 0",
-        "mpl-title": r"mozilla public license version 2 0 1 definitions",
+        "mpl-title": r"^mozilla public license version 2 0$",
         "mpl1-grant": r"the contents of this file are subject to the mozilla public license version 1 1",
         "psf-title": r"python software foundation license version 2",
         "gfdl-title": r"gnu free documentation license version 1 \d (?:march 2000|november 2002|3 november 2008)",
-        "epl2-title": r"eclipse public license v 2 0 the accompanying program",
-        "epl1-title": r"eclipse public license v 1 0 the accompanying program",
+        "epl2-title": r"^eclipse public license v 2 0$",
+        "epl1-title": r"^eclipse public license v 1 0$",
         "unlicense-grant": r"this is free and unencumbered software released into the public domain",
         "cc0-title": r"cc0 1 0 universal",
         "reserved": r"all rights reserved",
@@ -121,7 +131,8 @@ def _rules() -> list[tuple[str, list[str]]]:
     bsd = {"BSD-4-Clause": ["bsd-grant", "bsd-advert", "bsd-endorse"], "BSD-3-Clause": ["bsd-grant", "bsd-endorse"],
            "BSD-2-Clause": ["bsd-grant"]}
     rules = [(name, [*start, *ids]) for name, ids in bsd.items() for start in (["reserved"], [])]
-    own = {"apache": "Apache-2.0", "mit": "MIT", "isc": "ISC", "zlib": "Zlib", "bsl": "BSL-1.0", "mpl": "MPL-2.0",
+    rules += [("JSON", ["mit-grant", "json-good"]), ("Apache-2.0", ["apache-terms", "apache-address"])]
+    own = {"apache": "Apache-2.0", "mit": "MIT", "mit-0": "MIT-0", "0bsd": "0BSD", "isc": "ISC", "zlib": "Zlib", "bsl": "BSL-1.0", "mpl": "MPL-2.0",
            "mpl1": "MPL-1.1", "psf": "PSF-2.0", "gfdl": "GFDL", "epl2": "EPL-2.0", "epl1": "EPL-1.0", "unlicense": "Unlicense", "cc0": "CC0-1.0"}
     spelt = own | {name.lower(): name for name in NAMES}
     rules += [(name, [f"{name.lower()}-notice"]) for name in NAMES]
@@ -140,18 +151,24 @@ def _spelt(pattern: str) -> str:
     return pattern.replace("license", "licen[cs]e")
 
 
-def known_sentences(text: Column) -> Column:
-    """Identifiers of the licence sentences in a text, in order, also where they are part of longer ones."""
-    plain = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")
+def sentence_identifiers(sentence: Column) -> Column:
+    """What a normalised sentence is known as: it may hold a licence's own sentence and several notices."""
     known = rf"(?<![^ ])(?:{_either(SENTENCES.values())}|{LEAD}{_either(NAMES.values())})(?![^ ])"
-    found = F.regexp_extract_all(plain, F.lit(_spelt(known)), F.lit(0))
 
     def identifier(s: Column) -> Column:
         tests = [(x, rf"^(?:{p})$") for x, p in SENTENCES.items()]
         tests += [(f"{x.lower()}-notice", rf"^{LEAD}(?:{p})$") for x, p in NAMES.items()]
         return F.coalesce(*[F.when(s.rlike(_spelt(p)), F.lit(x)) for x, p in tests])
 
-    return F.transform(found, identifier)
+    return F.transform(F.regexp_extract_all(sentence, F.lit(_spelt(known)), F.lit(0)), identifier)
+
+
+def known_sentences(text: Column) -> Column:
+    """Identifiers of the licence sentences in a text, in order."""
+    plain = lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}]+", " "))
+    likely = F.filter(F.split(text, END), lambda s: s.rlike(CLUE))
+    known = F.flatten(F.transform(likely, lambda s: let(plain(s), sentence_identifiers)))
+    return F.when(text.rlike(CLUE), known).otherwise(F.array().cast("array<string>"))
 
 
 def matched_licences(found: Column) -> Column:

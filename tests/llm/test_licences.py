@@ -109,3 +109,27 @@ def test_notices_within_sentences(spark):
         "The photos are licensed under a Creative Commons Attribution-ShareAlike 4.0 International License, the code "
         "is available under the terms of the Mozilla Public License, v. 2.0."]) == [
         ["MIT"], [], ["LGPL-2.1"], ["MPL-2.0", "CC-BY-SA-4.0"]]
+
+
+def test_texts_that_differ_by_a_sentence(spark):
+    grant = MIT[MIT.index("Permission"):MIT.index(", subject")]
+    isc = ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+           "granted")
+    assert found(spark, [
+        MIT.replace("THE SOFTWARE IS", "The Software shall be used for Good, not Evil.\n\nTHE SOFTWARE IS"),
+        f"{grant}.\n\nTHE SOFTWARE IS PROVIDED \"AS IS\".", f"{isc}.",
+        f"{isc}, provided that the above copyright notice and this permission notice appear in all copies."]) == [
+        ["JSON"], ["MIT-0"], ["0BSD"], ["ISC"]]
+
+
+def test_denied_notices(spark):
+    assert found(spark, [
+        "It was never released under the MIT License.", "It isn't licensed under the MIT License.",
+        "It is no longer available under the GPL. It is released under the MIT License.",
+        "Do not copy this. The code is licensed under Apache 2.0, its data isn't available under the MIT License."]) == [
+        [], [], ["MIT"], ["Apache-2.0"]]
+
+
+def test_long_and_missing_texts(spark):
+    filler = "No licence is named here, nor any permission. " * 20_000
+    assert found(spark, [None, "", f"{filler}It is released under the MIT License. {filler}"]) == [[], [], ["MIT"]]
