@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from obsops.llm.common import WORD, read_documents, staged
+from obsops.llm.ordering import numbered
 
 SHARE = 1.5                 # words of the mix, as a share of all words
 MAX_EPOCHS = 2.0            # a source is repeated this often at most
 WEIGHTS = (3, 1, 2)         # of the sources in order, over and over
-MOST_SOURCES = 100_000
 BLOCKS = 1 << 12            # blocks that a source is ordered in
 
 
@@ -22,60 +21,53 @@ def size_in_words() -> Column:
     return F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def fill_targets(sizes: Mapping[str | None, int], weights: Mapping[str | None, float],
-                 total: float, max_epochs: float) -> dict[str | None, float]:
-    """Share ``total`` among sources by weight, none above ``max_epochs`` times its size.
+def fill_targets(sources: DataFrame, total: float, max_epochs: float) -> DataFrame:
+    """Share ``total`` among ``sources`` by weight, none above ``max_epochs`` times its size.
 
-    What capped sources can't take is shared anew among the others by their
-    weights, until no target is above its cap.  If all are capped the mix
-    stays below ``total``.
+    Adds ``target`` to ``size`` and ``weight``.  Sources above their cap are
+    clamped to it, and what they can't take is shared anew among the others
+    by their weights, until no target is above its cap.  If all are capped the
+    mix stays below ``total``.  Only sums leave the tasks.
     """
-    targets: dict[str | None, float] = {}
-    free, left = set(sizes), float(total)
-    while free:
-        weight = sum(weights[s] for s in free)
-        fair = {s: left * weights[s] / weight for s in free} if weight else dict.fromkeys(free, 0.0)
-        full = {s for s in free if fair[s] > max_epochs * sizes[s]}
-        if not full:
-            return targets | fair
-        targets |= {s: max_epochs * sizes[s] for s in full}
-        left -= sum(targets[s] for s in full)
-        free -= full
-    return targets
+    cap, level, n_full = F.col("size") * max_epochs, 0.0, -1
+    while True:                                   # the level, in words for each unit of weight, only rises
+        full = F.col("weight") * level > cap
+        n, taken, weight = sources.agg(F.count_if(full), F.sum(F.when(full, cap)),
+                                       F.sum(F.when(~full, F.col("weight").cast("double")))).first()
+        if n == n_full or not weight:
+            break
+        level, n_full = (total - (taken or 0.0)) / weight, n
+    return sources.withColumn("target", F.least(cap, F.col("weight") * level).cast("double"))
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE,
-        max_epochs: float = MAX_EPOCHS, seed: int = 0) -> DataFrame:
+        max_epochs: float = MAX_EPOCHS, seed: int = 0, keep: Sequence[str] = ()) -> DataFrame:
     """How often the mix takes each document: one row per row of ``docs``.
 
     Returns ``doc_id, size, source, source_size, target, copies, taken`` and
-    ``text_hash``.  Sources in code-point order, null last, get ``weights`` in
-    turn.  A target of 1.4 times its source takes every document once and a
-    seeded 40 % of the words once more.  The seeded order depends on doc_id
-    and text only, so reruns agree; the last document chosen is the one that
-    brings the source nearest to its target.
+    the columns to ``keep``.  Sources in code-point order, null last, get
+    ``weights`` in turn.  A target of 1.4 times its source takes every document
+    once and a seeded 40 % of the words once more.  The seeded order depends on
+    doc_id and text only, so reruns agree; the last document chosen is the one
+    that brings the source nearest to its target.
 
     Null and blank texts have size 0 and are taken in whole repetitions only.
     Repeated rows count each for themselves.  An empty table gives an empty
-    result.  More than 100,000 sources are refused, as their weights would no
-    longer be a stated mixture.
+    result.
     """
+    place = F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"), F.xxhash64("text"))
     rows = staged(docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
-        size_in_words().alias("size"), F.xxhash64("text").alias("text_hash"))
-        .withColumn("place", F.xxhash64(F.lit(seed), "doc_id", "text_hash"))
+        size_in_words().alias("size"), place.alias("place"), *keep)
         .withColumn("block", F.shiftrightunsigned("place", 52).cast("int")), "sizes")
-    sums = rows.groupBy("source").agg(F.sum("size").alias("size")).limit(MOST_SOURCES + 1).collect()
-    if len(sums) > MOST_SOURCES:
-        raise ValueError(f"more than {MOST_SOURCES} sources")
-    sizes = {r["source"]: r["size"] for r in sums}
-    order = sorted(sizes, key=lambda s: (s is None, s or ""))
-    weight = {s: weights[i % len(weights)] for i, s in enumerate(order)}
-    targets = fill_targets(sizes, weight, share * sum(sizes.values()), max_epochs)
-    plan = rows.sparkSession.createDataFrame(
-        [(s, sizes[s], float(targets[s]), int(targets[s] // sizes[s]) if sizes[s] else 0) for s in order],
-        T.StructType([T.StructField("p_source", T.StringType()), T.StructField("source_size", T.LongType()),
-                      T.StructField("target", T.DoubleType()), T.StructField("whole", T.IntegerType())]))
+    sums = rows.groupBy("source").agg(F.sum("size").alias("words")).withColumn("last", F.col("source").isNull())
+    turn = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (F.col("at") % len(weights) + 1).cast("int"))
+    sources = staged(numbered(sums, [], ["last", "source"]).select("source", F.col("words").alias("size"), turn.alias("weight")),
+                     "sources")
+    total = share * (sources.agg(F.sum("size")).first()[0] or 0)
+    whole = F.when(F.col("size") > 0, F.floor(F.col("target") / F.col("size"))).otherwise(0).cast("int")
+    plan = staged(fill_targets(sources, total, max_epochs).select(
+        F.col("source").alias("p_source"), F.col("size").alias("source_size"), "target", whole.alias("whole")), "targets")
 
     # Words before each document in the seeded order: before its block, plus within it.
     blocks = rows.groupBy("source", "block").agg(F.sum("size").alias("words"))
@@ -86,23 +78,22 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHAR
                                 .rowsBetween(W.unboundedPreceding, 0)) - F.col("size")
     placed = (rows.withColumn("within", within)
               .join(before, F.col("source").eqNullSafe(F.col("b_source")) & (F.col("block") == F.col("b_block")))
-              .join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("p_source"))))
+              .join(plan, F.col("source").eqNullSafe(F.col("p_source"))))
     more = F.col("target") - F.col("whole") * F.col("source_size")
     extra = (F.col("before") + F.col("within") + F.col("size") / 2 < more) & (F.col("size") > 0)
     copies = F.col("whole") + extra.cast("int")
     return placed.select("doc_id", "size", "source", "source_size", "target", copies.alias("copies"),
-                         (copies * F.col("size")).cast("long").alias("taken"), "text_hash")
+                         (copies * F.col("size")).cast("long").alias("taken"), *keep)
 
 
 def repeat_documents(docs: DataFrame) -> DataFrame:
-    """The mix itself: each document, all columns, as often as :func:`mix` takes it."""
-    times = (mix(docs).filter("copies > 0").groupBy("doc_id", "text_hash")
-             .agg(F.sum("copies").alias("total"), F.count("*").alias("rows")).hint("merge"))
-    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
-    given = docs.select(row.alias("row")).withColumn("k_hash", F.xxhash64("row.text"))
-    copies = F.ceil(F.col("total") / F.col("rows")).cast("int")
-    return (given.join(times, F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("k_hash") == F.col("text_hash")))
-            .select("row", F.explode(F.sequence(F.lit(1), copies)).alias("copy")).select("row.*"))
+    """The mix itself: each row, all columns, as often as :func:`mix` takes it."""
+    rows = staged(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+                  .withColumn("row_no", F.monotonically_increasing_id()), "numbered")
+    times = (mix(rows.select("row.doc_id", "row.source", "row.text", "row_no"), keep=["row_no"])
+             .filter("copies > 0").select("row_no", "copies").hint("merge"))
+    return (rows.join(times, "row_no")
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")).select("row.*"))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

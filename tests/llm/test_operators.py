@@ -1,6 +1,7 @@
 """The corpus operators against brute-force versions on small made-up rows."""
 
 import os
+import re
 import zlib
 from collections import Counter
 
@@ -138,22 +139,49 @@ def test_token_files(spark, docs, rows, tmp_path):
         at += len(r["ids"])
 
 
-def test_targets_are_capped_and_reshared():
-    got = mixing.fill_targets({"a": 10, "b": 100, "c": 100}, {"a": 3, "b": 1, "c": 2}, 150, 2)
-    assert got == {"a": 20.0, "b": pytest.approx(130 / 3), "c": pytest.approx(260 / 3)}
+def _targets(sources, total, most):
+    """Targets by name of (name, size, weight), shared anew each time that one is capped."""
+    out, free = {}, list(sources)
+    while free:
+        left, weight = total - sum(out.values()), sum(w for *_, w in free)
+        full = [(s, n) for s, n, w in free if left * w / weight > most * n]
+        if not full:
+            return out | {s: left * w / weight for s, n, w in free}
+        out |= {s: most * n for s, n in full}
+        free = [x for x in free if x[0] not in out]
+    return out
+
+
+@pytest.mark.parametrize("total", [0, 90, 150, 400, 1000])
+def test_targets_are_capped_and_reshared(spark, total):
+    sources = [("a", 10, 3.0), ("b", 100, 1.0), ("c", 100, 2.0), ("d", 20, 2.0), ("e", 0, 1.0)]
+    got = mixing.fill_targets(spark.createDataFrame(sources, "source string, size long, weight double"), total, 2.0)
+    assert {r.source: r.target for r in got.collect()} == pytest.approx(_targets(sources, total, 2))
 
 
 def test_mix_meets_targets(docs, rows):
     got = mixing.mix(docs).collect()
-    assert len(got) == len(rows) and all(r["taken"] <= 2 * r["size"] for r in got)
-    for s in {r["source"] for r in got}:
+    assert len(got) == len(rows)
+    size = {i: len([w for w in re.split(r"[ \t-\r]", t or "") if w]) for i, t, *_ in rows}
+    names = sorted({r[3] for r in rows}, key=lambda s: (s is None, s or ""))
+    sizes = {s: sum(size[r[0]] for r in rows if r[3] == s) for s in names}
+    want = _targets([(s, sizes[s], (3, 1, 2)[k % 3]) for k, s in enumerate(names)], 1.5 * sum(sizes.values()), 2)
+    for s in names:
         own = [r for r in got if r["source"] == s]
-        assert abs(sum(r["taken"] for r in own) - own[0]["target"]) <= max(r["size"] for r in own) / 2 + 1
+        assert all((r["source_size"], r["target"]) == (sizes[s], pytest.approx(want[s])) for r in own)
+        assert abs(sum(r["taken"] for r in own) - want[s]) <= max(r["size"] for r in own) / 2 + 1
+    assert all(r["size"] == size[r["doc_id"]] and r["taken"] == r["copies"] * r["size"] <= 2 * r["size"] for r in got)
     taken = Counter()
     for r in got:
         taken[r["doc_id"]] += r["copies"]
     again = Counter(r["doc_id"] for r in mixing.repeat_documents(docs).collect())
-    assert {k: v for k, v in again.items() if k != 5} == {k: v for k, v in taken.items() if v and k != 5}
+    assert again == Counter({k: v for k, v in taken.items() if v})
+
+
+def test_mix_repeats_each_of_many_equal_rows_by_itself(spark):
+    docs = spark.createDataFrame([(1, "a b", "x")] * 40 + [(2, "c " * 60, "y")], "doc_id long, text string, source string")
+    taken = sum(r["copies"] for r in mixing.mix(docs).collect() if r["doc_id"] == 1)
+    assert mixing.repeat_documents(docs).filter("doc_id = 1").count() == taken
 
 
 def test_boilerplate(docs, rows):
