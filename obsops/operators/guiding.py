@@ -9,6 +9,7 @@ number, so it is partially aggregated before the shuffle.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -150,6 +151,25 @@ def detection_counts(detections: DataFrame) -> DataFrame:
 FIELD_STEP_DEG = 0.01
 
 
+NO_FIELD = (-1.0, -100.0, 0)     # pointing and number before a night's first field
+
+
+def number_fields(frames: pd.DataFrame, field: tuple[float, float, int] = NO_FIELD, step_deg: float = FIELD_STEP_DEG):
+    """Field numbers and field starts of a night's frames, in order, and the field that they end in.
+
+    ``field`` is the one before the first frame: its first pointing and number.
+    """
+    ra0, dec0, number = field
+    numbers, starts = [], []
+    for ra, dec, cam2 in zip(frames["ra_early"].to_numpy(), frames["dec_early"].to_numpy(), frames["has_cam2"].to_numpy()):
+        start = bool(cam2 and (abs(ra - ra0) * np.cos(np.radians(dec)) > step_deg or abs(dec - dec0) > step_deg))
+        if start:
+            ra0, dec0, number = float(ra), float(dec), number + 1
+        numbers.append(number)
+        starts.append(start)
+    return np.array(numbers, "int32"), np.array(starts, bool), (ra0, dec0, number)
+
+
 def segment_fields(frames: DataFrame, step_deg: float = FIELD_STEP_DEG) -> DataFrame:
     """Number pointing fields per (obs, night) in indx order.
 
@@ -165,23 +185,9 @@ def segment_fields(frames: DataFrame, step_deg: float = FIELD_STEP_DEG) -> DataF
     thousand frames.
     """
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        import numpy as np
         pdf = pdf.sort_values("indx", kind="stable")
-        ra0, dec0, field = -1.0, -100.0, 0
-        numbers, starts = [], []
-        for ra, dec, cam2 in zip(pdf["ra_early"].to_numpy(), pdf["dec_early"].to_numpy(),
-                                 pdf["has_cam2"].to_numpy()):
-            start = False
-            if cam2 and (abs(ra - ra0) * np.cos(np.radians(dec)) > step_deg
-                         or abs(dec - dec0) > step_deg):
-                field += 1
-                ra0, dec0, start = ra, dec, True
-            numbers.append(field)
-            starts.append(start)
-        return pd.DataFrame({"obs": pdf["obs"].to_numpy(), "night": pdf["night"].to_numpy(),
-                             "indx": pdf["indx"].to_numpy(),
-                             "field_no": np.asarray(numbers, dtype="int32"),
-                             "field_start": np.asarray(starts, dtype=bool)})
+        numbers, starts, _ = number_fields(pdf, step_deg=step_deg)
+        return pdf[FRAME_KEY].assign(field_no=numbers, field_start=starts)
 
     return (frames.select(*FRAME_KEY, "ra_early", "dec_early", "has_cam2")
             .groupBy("obs", "night")

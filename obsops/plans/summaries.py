@@ -327,6 +327,6 @@ def rerun_into(names: DataFrame, headers: DataFrame, fibers: DataFrame, catalog:
     from obsops.sinks.partitions import replace_summaries
 
     rows = rerun(names, headers, fibers, catalog).checkpoint(eager=True)
-    files = rows.select("configuration_id", "flavour").distinct()
+    files = rows.select("obs", "configuration_id", "flavour").distinct()
     replace_summaries(rows, files, path)
     return rows

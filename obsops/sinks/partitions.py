@@ -35,7 +35,7 @@ def with_bucket(rows: DataFrame) -> DataFrame:
 def write_summaries(rows: DataFrame, path: str) -> None:
     """Append enriched summary rows; refuse files that already have an output."""
     spark = rows.sparkSession
-    existing = table_keys(spark, path, SUMMARY_KEY)
+    existing = table_keys(spark, path, SUMMARY_KEY, with_bucket(rows), SUMMARY_PARTITIONS)
     if existing is not None:
         clash = rows.select(*SUMMARY_KEY).distinct().join(existing, SUMMARY_KEY, "left_semi")
         found = clash.limit(5).collect()
@@ -46,19 +46,19 @@ def write_summaries(rows: DataFrame, path: str) -> None:
 
 
 def replace_summaries(rows: DataFrame, files: DataFrame, path: str) -> None:
-    """Replace the outputs of ``files`` (configuration_id, flavour) by ``rows``.
+    """Replace the outputs of ``files`` (obs, configuration_id, flavour) by ``rows``.
 
     Other files in the same buckets survive.
     """
-    replace_where(rows.sparkSession, path, with_bucket(rows), files.select(*SUMMARY_KEY),
+    replace_where(rows.sparkSession, path, with_bucket(rows), with_bucket(files.select("obs", *SUMMARY_KEY)),
                   SUMMARY_PARTITIONS)
 
 
 def write_nightly(rows: DataFrame, path: str, replace: bool = False) -> DataFrame:
     """Write per-night roll-ups; returns the (obs, night) keys written."""
     spark = rows.sparkSession
-    existing = table_keys(spark, path, NIGHT_KEY)
     nights = rows.select(*NIGHT_KEY).distinct()
+    existing = table_keys(spark, path, NIGHT_KEY, nights, NIGHT_KEY)
     if existing is None:
         rows.repartition(*NIGHT_KEY).write.mode("append").partitionBy(*NIGHT_KEY).parquet(path)
         return nights

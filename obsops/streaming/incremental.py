@@ -21,7 +21,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsops.sinks.keyed_table import TableMissing, read_keyed, replace_where
+from obsops.sinks.keyed_table import TableMissing, read_keyed
 
 EPOCH_COL = "_epoch"
 SHARE_COL = "_share"
@@ -54,18 +54,6 @@ def staged(spark: SparkSession, staging_path: str, shares: Sequence[int]) -> Dat
     return rows.where(F.col(SHARE_COL).isin(*shares)).drop(EPOCH_COL, SHARE_COL)
 
 
-def recompute_groups(spark: SparkSession, batch: DataFrame, epoch_id: int, staging_path: str,
-                     output_path: str, group_cols: Sequence[str],
-                     compute: Callable[[DataFrame], DataFrame],
-                     partition_by: Sequence[str]) -> None:
-    """Stage the batch, then recompute and replace the groups it touches."""
-    shares = stage_batch(batch, epoch_id, staging_path, group_cols)
-    touched = batch.select(*group_cols).distinct()
-    rows = staged(spark, staging_path, shares).join(touched, list(group_cols), "left_semi")
-    result = compute(rows)
-    replace_where(spark, output_path, result, touched, partition_by)
-
-
 def file_stream(spark: SparkSession, folder: str, table: str, max_files: int | None = None):
     """A streaming read of one archive table's Parquet files in ``folder``."""
     path = f"{folder.rstrip('/')}/{table}.parquet"
@@ -80,9 +68,9 @@ def file_stream(spark: SparkSession, folder: str, table: str, max_files: int | N
 
 
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
-                  checkpoint: str) -> None:
+                  checkpoint: str, mode: str = "append") -> None:
     """Process everything available now through ``handler``, then stop."""
-    query = (stream.writeStream.foreachBatch(handler)
+    query = (stream.writeStream.outputMode(mode).foreachBatch(handler)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()

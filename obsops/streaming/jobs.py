@@ -16,11 +16,11 @@ from obsops.functions.time import mjd_day
 from obsops.operators.guiding import FRAME_KEY
 from obsops.plans import guiding, summaries, telemetry
 from obsops.session import checkpoint_root, scratch_path
-from obsops.sinks.keyed_table import TableMissing, read_keyed, replace_where
+from obsops.sinks.keyed_table import TableMissing, read_keyed, replace_where, touched
 from obsops.sources.tables import TABLE_KEYS, read_table
+from obsops.streaming.fields import field_state_stream
 from obsops.streaming.incremental import (
     file_stream,
-    recompute_groups,
     run_available,
     share_of,
     stage_batch,
@@ -42,36 +42,35 @@ def telemetry_handler(spark: SparkSession, out_dir: str):
     Per touched log file, all its staged lines are thinned and calibrated
     again (a late line can shift the stride), replacing that file's
     contributions; then the series rows of every day those contributions
-    touch are rebuilt with the last-wins rule across files.
+    touch are rebuilt with the last-wins rule across files.  ``file_days``
+    tells which days a file contributes to, so no other day is read.
     """
-    staging, contrib_path = f"{out_dir}/staged_lines", f"{out_dir}/contributions"
+    staging, contrib_path, index_path = (f"{out_dir}/{x}" for x in ("staged_lines", "contributions", "file_days"))
     series_path, rejects_path = f"{out_dir}/series", f"{out_dir}/rejects"
 
     checkpoint_root(spark)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         shares = stage_batch(batch, epoch_id, staging, ["path"])
-        paths = batch.select("path").distinct()
-        lines = staged(spark, staging, shares).join(paths, "path", "left_semi")
+        paths = batch.select("path").distinct().withColumn("bucket", _bucket()).checkpoint(eager=True)
+        lines = staged(spark, staging, shares).join(paths.select("path"), "path", "left_semi")
         new = (telemetry.calibrated_lines(lines)
-               .withColumn("day", mjd_day(F.col("mjd"))).withColumn("bucket", _bucket()))
+               .withColumn("day", mjd_day(F.col("mjd"))).checkpoint(eager=True))
+        own_days = new.select("path", "obs", "day").distinct()
+        match = own_days
         try:
-            old_days = (read_keyed(spark, contrib_path).join(paths, "path", "left_semi")
-                        .select("obs", "day"))
+            match = own_days.unionByName(
+                touched(read_keyed(spark, index_path), paths, ["bucket"]).join(paths.select("path"), "path", "left_semi")
+                .select("path", "obs", "day")).distinct().checkpoint(eager=True)
         except TableMissing:
-            old_days = None
-        days = new.select("obs", "day")
-        if old_days is not None:
-            days = days.unionByName(old_days)
-        days = days.distinct().checkpoint(eager=True)
-        replace_where(spark, contrib_path, new, paths.withColumn("bucket", _bucket()),
-                      ["bucket"])
-        rows = read_keyed(spark, contrib_path).join(days, ["obs", "day"], "left_semi")
-        series = telemetry.latest_per_key(rows).withColumn("day", mjd_day(F.col("mjd")))
-        replace_where(spark, series_path, series, days, ["obs", "day"])
+            pass
+        replace_where(spark, contrib_path, new, match, ["obs", "day"])
+        replace_where(spark, index_path, own_days.withColumn("bucket", _bucket()), paths, ["bucket"])
+        days = match.select("obs", "day").distinct()
+        series = telemetry.latest_per_key(touched(read_keyed(spark, contrib_path), days, ["obs", "day"]))
+        replace_where(spark, series_path, series.withColumn("day", mjd_day(F.col("mjd"))), days, ["obs", "day"])
         rejects = telemetry.telemetry_rejects(lines).withColumn("bucket", _bucket())
-        replace_where(spark, rejects_path, rejects, paths.withColumn("bucket", _bucket()),
-                      ["bucket"])
+        replace_where(spark, rejects_path, rejects, paths, ["bucket"])
 
     return handle
 
@@ -86,7 +85,7 @@ def telemetry_stream(spark: SparkSession, source_dir: str, out_dir: str,
 # Guide-camera roll-up and fields ---------------------------------------------
 
 def _night_handler(spark: SparkSession, out_dir: str, own: str, compute, det_schema):
-    """Handler for one of the two camera streams: recompute touched nights."""
+    """Handler for one of the two tables that the roll-up reads: recompute touched nights."""
     staging = {"camera_frames": f"{out_dir}/staged_cameras",
                "detections": f"{out_dir}/staged_detections"}
 
@@ -113,7 +112,7 @@ def _flag_late(spark: SparkSession, batch: DataFrame, epoch_id: int, out_dir: st
     if own != "camera_frames":
         return
     try:
-        seen = read_keyed(spark, f"{out_dir}/result").groupBy("obs", "night").agg(
+        seen = touched(read_keyed(spark, f"{out_dir}/result"), batch, ["obs", "night"]).groupBy("obs", "night").agg(
             F.max("indx").alias("_seen"))
     except TableMissing:
         return
@@ -141,16 +140,6 @@ def camera_rollup_stream(spark: SparkSession, source_dir: str, out_dir: str,
     return out.select(*guiding.ROLLUP_COLUMNS)
 
 
-def field_state_stream(spark: SparkSession, source_dir: str, out_dir: str, catalog: DataFrame,
-                       max_files: int | None = None) -> DataFrame:
-    def compute(cams: DataFrame, dets: DataFrame) -> DataFrame:
-        return guiding.field_state(cams, dets, catalog).select(*FRAME_KEY, "field_no",
-                                                               "zeropoint")
-
-    out = _run_camera_streams(spark, source_dir, out_dir, compute, max_files)
-    return out.select(*FRAME_KEY, "field_no", "zeropoint")
-
-
 # Configuration summaries -----------------------------------------------------
 
 def summaries_stream(spark: SparkSession, source_dir: str, out_dir: str, catalog: DataFrame,
@@ -176,7 +165,7 @@ def summaries_stream(spark: SparkSession, source_dir: str, out_dir: str, catalog
         try:
             written = read_keyed(spark, result).where(
                 share_of(["configuration_id"]).isin(*shares)).select(
-                "configuration_id", F.col("flavour").alias("_out")).distinct()
+                "obs", "bucket", "configuration_id", F.col("flavour").alias("_out")).distinct()
         except TableMissing:
             written = None
         out_key = summaries.output_flavour(F.col("flavour"))
@@ -191,12 +180,12 @@ def summaries_stream(spark: SparkSession, source_dir: str, out_dir: str, catalog
         fibers = staged(spark, fib_stage, shares).dropDuplicates(TABLE_KEYS["fibermap"])
         rows = (summaries.assign_sky(fibers, todo, catalog)
                 .withColumn("bucket", (F.col("configuration_id") / 1000).cast("long")))
-        match = rows.select("configuration_id", "flavour").distinct()
+        match = rows.select("obs", "bucket", "configuration_id", "flavour").distinct()
         if stale is not None:
             match = match.unionByName(stale)
         replace_where(spark, result, rows, match.checkpoint(eager=True), ["obs", "bucket"])
         bad = summaries.sky_rejects(todo)
-        replace_where(spark, rejects, bad, bad.select("path"), ["configuration_id"])
+        replace_where(spark, rejects, bad, bad.select("path", "configuration_id"), ["configuration_id"])
 
     run_available(file_stream(spark, source_dir, "fibermap", max_files), stage_fibers,
                   f"{out_dir}/_checkpoint_fibers")

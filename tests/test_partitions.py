@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from obsops.plans import guiding, summaries
+from obsops.sinks import keyed_table
 from obsops.sinks.partitions import OutputExists, write_nightly, write_summaries
 
 
@@ -58,3 +59,51 @@ def test_rerun_matches_the_sky_job_on_pending_files(spark, small_dir):
     pending = summaries.assign_sky_fibers(spark, small_dir)
     key = ["configuration_id", "flavour", "positionerId", "fiberType"]
     assert every.join(pending.select(*key), key, "left_semi").count() == pending.count()
+
+
+def _spoil(folder):
+    """Overwrite the data of the folder's files but not their footers, so that only a reader of rows fails."""
+    for name in os.listdir(folder):
+        if name.endswith(".parquet"):
+            with open(f"{folder}/{name}", "r+b") as f:
+                data = f.read()
+                end = len(data) - 8 - int.from_bytes(data[-8:-4], "little")
+                f.seek(4)
+                f.write(b"\xff" * (end - 4))
+        elif name.endswith(".crc"):
+            os.unlink(f"{folder}/{name}")
+
+
+@pytest.fixture
+def days(spark, tmp_path):
+    """A stored table of three days of which only the second can be read."""
+    path = str(tmp_path / "days")
+    rows = spark.createDataFrame([("apo", d, k, float(k)) for d in (1, 2, 3) for k in range(50)],
+                                 "obs string, day int, k int, v double")
+    keyed_table.create_table(rows, path, ["obs", "day"])
+    for day in (1, 3):
+        _spoil(f"{path}/obs=apo/day={day}")
+    return path
+
+
+def test_changes_read_only_their_partitions(spark, days):
+    change = spark.createDataFrame([("apo", 2, 7, -1.0), ("lco", 2, 0, -2.0)], "obs string, day int, k int, v double")
+    keyed_table.upsert_into(spark, days, change, ["obs", "day", "k"], ["obs", "day"])
+    keyed_table.insert_ignore_into(spark, days, change, ["obs", "day", "k"], ["obs", "day"])
+    match = spark.createDataFrame([("apo", 2, k) for k in range(10, 50)], "obs string, day int, k int")
+    keyed_table.replace_where(spark, days, change.limit(0), match, ["obs", "day"])
+    got = spark.read.parquet(days).where("day = 2").select("obs", "k", "v").collect()
+    assert sorted(map(tuple, got)) == [("apo", k, -1.0 if k == 7 else float(k)) for k in range(10)] + [("lco", 0, -2.0)]
+    plan = keyed_table.touched(spark.read.parquet(days), change, ["obs", "day"])._jdf.queryExecution().toString()
+    assert "= 2)" in plan.split("PartitionFilters: ")[1].split("]")[0]
+
+
+def test_emptied_and_null_partitions(spark, tmp_path):
+    path = str(tmp_path / "t")
+    schema = "obs string, day int, k int"
+    keyed_table.create_table(spark.createDataFrame([("a", 1, 1), (None, 1, 2), ("b", 2, 3)], schema), path, ["obs", "day"])
+    keyed_table.replace_where(spark, path, spark.createDataFrame([], schema), spark.createDataFrame([(1,), (3,)], "k int"),
+                              ["obs", "day"])
+    assert [tuple(r) for r in spark.read.parquet(path).select("obs", "day", "k").collect()] == [(None, 1, 2)]
+    changes = spark.createDataFrame([(None, 1, 4)], schema)
+    assert keyed_table.touched(spark.read.parquet(path), changes, ["obs", "day"]).count() == 1
