@@ -200,16 +200,16 @@ def resolve_summary_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_summary_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the sky-enriched pending files as Parquet and read them back.
 
-    Each fibre row carries its file's header; the dataset is partitioned by
-    site and by thousands of configuration ids, below the session's shared
-    checkpoint folder.
+    Each fibre row carries its file's header, a typed column for each key; the
+    dataset is partitioned by site and by thousands of configuration ids,
+    below the session's shared checkpoint folder.
     """
     headers, fibers, catalog = summaries.summary_inputs(spark, data_dir)
     pending = summaries.pending_files(headers)
     rows = summaries.assign_sky(fibers, pending, catalog)
-    header = pending.select("configuration_id",
-                            summaries.output_flavour(F.col("flavour")).alias("flavour"),
-                            "header")
+    header = summaries.header_columns(pending.select(
+        "configuration_id", summaries.output_flavour(F.col("flavour")).alias("flavour"), "header"),
+        [*rows.columns, "bucket"])
     out = (rows.join(header, summaries.FILE_KEY)
            .withColumn("bucket", F.floor(F.col("configuration_id") / 1000).cast("long")))
     path = scratch_path(spark, "summary-parquet")

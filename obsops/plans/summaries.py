@@ -8,6 +8,8 @@ the star-catalogue test is the only large shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -189,31 +191,53 @@ _LONG_RE = r"^[+-]?[0-9]+$"
 _DOUBLE_RE = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|[+-]?[nN][aA][nN])$"
 
 
-def typed_headers(headers: DataFrame) -> DataFrame:
-    """Each header value typed by its key's type over all files.
+def _trimmed(value: Column) -> Column:
+    return F.regexp_replace(value, r"^\s+|\s+$", "")
+
+
+def header_kinds(headers: DataFrame) -> DataFrame:
+    """``key`` and ``type`` of every header key over all files.
 
     A key is ``long`` when every value is a whole number fitting 64 bits,
     else ``double`` when every value is a decimal number (or NaN), else
     ``string``.
     """
-    pairs = headers.select("path", F.explode("header").alias("key", "value"))
-    v = F.regexp_replace("value", r"^\s+|\s+$", "")
-    number = v.try_cast("double")
-    pairs = pairs.withColumns({
-        "_long": v.rlike(_LONG_RE) & v.try_cast("long").isNotNull(),
-        "_double": v.rlike(_DOUBLE_RE) & (F.abs(number) < float("inf")) | v.rlike(r"^[+-]?[nN][aA][nN]$"),
-    })
-    kinds = pairs.groupBy("key").agg(F.bool_and("_long").alias("is_long"),
-                                     F.bool_and("_double").alias("is_double"))
-    kind = (F.when(F.col("is_long"), F.lit("long"))
-            .when(F.col("is_double"), F.lit("double")).otherwise(F.lit("string")))
-    return (pairs.join(kinds, "key").withColumn("type", kind)
+    v = _trimmed(F.col("value"))
+    kinds = headers.select(F.explode("header").alias("key", "value")).groupBy("key").agg(
+        F.bool_and(v.rlike(_LONG_RE) & v.try_cast("long").isNotNull()).alias("is_long"),
+        F.bool_and(v.rlike(_DOUBLE_RE) & (F.abs(v.try_cast("double")) < float("inf")) | v.rlike(r"^[+-]?[nN][aA][nN]$"))
+        .alias("is_double"))
+    return kinds.select("key", F.when(F.col("is_long"), F.lit("long")).when(F.col("is_double"), F.lit("double"))
+                        .otherwise(F.lit("string")).alias("type"))
+
+
+def typed_headers(headers: DataFrame) -> DataFrame:
+    """Each header value typed by its key's type over all files (:func:`header_kinds`)."""
+    pairs, v = headers.select("path", F.explode("header").alias("key", "value")), _trimmed(F.col("value"))
+    return (pairs.join(header_kinds(headers), "key")
             .select("path", "key", "type",
                     F.when(F.col("type") == "long", v.try_cast("long")).alias("value_long"),
                     F.when(F.col("type") == "double", v.try_cast("double")).alias("value_double"),
                     F.when(F.col("type") == "string", F.col("value")).alias("value_string")))
 
 
+def header_columns(headers: DataFrame, taken: Sequence[str] = ()) -> DataFrame:
+    """``headers`` with a typed column for each header key instead of the map.
+
+    Names are compared without case, as Spark does; one that is ``taken`` or
+    already there gets the prefix ``hdr_``, until it is free.
+    """
+    used = {c.lower() for c in [*taken, *headers.columns]}
+    columns = []
+    for key, kind in sorted(map(tuple, header_kinds(headers).collect())):     # one row for each column
+        value, name = exact_card(F.col("header"), key), key
+        while name.lower() in used:
+            name = f"hdr_{name}"
+        used.add(name.lower())
+        columns.append((value if kind == "string" else _trimmed(value).try_cast(kind)).alias(name))
+    return headers.select(*[c for c in headers.columns if c != "header"], *columns)
+
+
 def fiber_counts(fibers: DataFrame) -> DataFrame:
     ra, dec = F.col("ra"), F.col("dec")
     bad = F.isnan(ra) | F.isnan(dec) | (ra < 0) | (dec <= -999)

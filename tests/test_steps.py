@@ -191,7 +191,15 @@ def test_manifest_covers_every_complete_exposure(spark, request, dir_name):
 def test_written_summaries_read_back(spark, small_dir):
     back = steps.write_summary_parquet(spark, small_dir)
     assert back.count() == summaries.assign_sky_fibers(spark, small_dir).count()
-    assert {"obs", "bucket", "header"} <= set(back.columns)
+    headers = {(r.configuration_id, f"{r.flavour}S"): r.header
+               for r in spark.read.parquet(f"{small_dir}/summary_headers.parquet").collect()}
+    files = back.select("configuration_id", "flavour", "hdr_configuration_id", "field_id", "focal_scale", "observatory").distinct()
+    assert dict(back.dtypes)["focal_scale"] == "double"
+    for r in files.collect():
+        header = headers[r.configuration_id, r.flavour]
+        assert (str(r.hdr_configuration_id), str(r.field_id), r.observatory) == tuple(
+            header[k] for k in ("configuration_id", "field_id", "observatory"))
+        assert r.focal_scale == float(header["focal_scale"])
 
 
 @pytest.mark.parametrize("dir_name", DIRS)
