@@ -16,6 +16,7 @@ split by adaptive skew-join handling, and the cell width is a parameter.
 from __future__ import annotations
 
 import itertools
+import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,6 +59,38 @@ def with_cells_touched(df: DataFrame, ra: str, dec: str, radius_deg: float,
             .drop("_cell"))
 
 
+_LEVEL_STEP = 4.0           # cells of a level are this much wider than those of the level below
+
+
+def with_levels_touched(df: DataFrame, ra: str, dec: str, radius_deg: Column, least_deg: float) -> DataFrame:
+    """Probe side of a search where each row has a radius of its own.
+
+    Adds ``_level`` and one row per cell that the search ball touches: at most
+    8, as the level's cells are at least eight times as wide as the ball.
+    Level 0 serves radii up to ``least_deg``.
+    """
+    least = _cell_width(least_deg, CELL_FACTOR)
+    c = 2 * F.sin(F.radians(F.least(radius_deg, F.lit(180.0))) / 2) * (1 + 1e-9) + 1e-15
+    level = F.greatest(F.lit(0), F.ceil(F.log(c * F.lit(CELL_FACTOR / least)) / F.lit(math.log(_LEVEL_STEP)))).cast("int")
+    sized = df.withColumn("_c", c).withColumn("_level", level).withColumn("_w", _level_width(least))
+    lo_hi = [(F.floor((v - F.col("_c")) / F.col("_w")), F.floor((v + F.col("_c")) / F.col("_w")))
+             for v in unit_vector(F.col(ra), F.col(dec))]
+    combos = [F.struct(a.alias("_cx"), b.alias("_cy"), d.alias("_cz")) for a, b, d in itertools.product(*lo_hi)]
+    return (sized.withColumn("_cell", F.explode(F.array_distinct(F.array(*combos))))
+            .select("*", "_cell.*").drop("_cell", "_c", "_w"))
+
+
+def with_level_cells(df: DataFrame, ra: str, dec: str, least_deg: float) -> DataFrame:
+    """Catalogue side of :func:`with_levels_touched`: the cell of each row on its ``_level``."""
+    x, y, z = (F.floor(v / F.col("_w")) for v in unit_vector(F.col(ra), F.col(dec)))
+    least = _cell_width(least_deg, CELL_FACTOR)
+    return df.withColumn("_w", _level_width(least)).withColumns({"_cx": x, "_cy": y, "_cz": z}).drop("_w")
+
+
+def _level_width(least: float) -> Column:
+    return F.lit(least) * F.pow(F.lit(_LEVEL_STEP), F.col("_level"))
+
+
 def pairs_within(probes: DataFrame, stars: DataFrame, radius_deg: float,
                  probe_pos: tuple[str, str] = ("ra", "dec"),
                  star_pos: tuple[str, str] = ("star_ra", "star_dec"),

@@ -8,6 +8,7 @@ the star-catalogue test is the only large shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,13 +16,12 @@ from pyspark.sql import functions as F
 
 from obsops.functions.headers import as_double, as_long, exact_card
 from obsops.functions.sky import ARCSEC, separation_deg
-from obsops.operators.spatial import pairs_within
+from obsops.operators.spatial import with_level_cells, with_levels_touched
 from obsops.sources.tables import read_table
 
 FILE_KEY = ["configuration_id", "flavour"]
 FIBER_KEY = ["configuration_id", "flavour", "positionerId", "fiberType"]
 SKY_RADIUS_ARCSEC = 3.0
-SURVEY_YEARS = (1980.0, 2060.0)
 # Labels given to an idle fibre found to point at empty sky.
 SKY_LABELS = {
     "firstcarton": "ops_sky_apogee_best_unassigned",
@@ -29,9 +29,10 @@ SKY_LABELS = {
     "category": "sky_apogee",
 }
 SKY_CATALOGUES = ("gaia_dr3_source", "twomass_psc", "tycho2", "twomass_xsc")
-# Proper motions move stars by at most this much before a star is handled in
-# the wide-search tier.
-PM_PAD_ARCSEC = 1.0
+# Stars are classed by speed in mas a year: up to this one, up to eight times
+# it, and so on.  They are also classed by the decade of their position.
+SLOW_MAS = 50.0
+SPEED_STEP = 8.0
 OUTPUT_COLUMNS = ["obs", "configuration_id", "flavour", "positionerId", "fiberType", "fiberId",
                   "assigned", "on_target", "ra", "dec", "firstcarton", "program", "category",
                   "sky_valid"]
@@ -60,14 +61,10 @@ def pending_files(headers: DataFrame, skip_dirs: list[str] | None = None) -> Dat
 
 
 def epoch_year(header: Column) -> Column:
-    """The header's ``epoch`` (a Julian date) as a decimal year.
-
-    NULL if absent, not a number, or outside the survey's years, so that one
-    wrong epoch can't widen the star search of all other files.
-    """
+    """The header's ``epoch`` (a Julian date) as a decimal year; NULL if absent or no finite number."""
     jd = as_double(exact_card(header, "epoch"))
     year = F.lit(2000.0) + (jd - F.lit(2451545.0)) / F.lit(365.25)
-    return F.when(year.between(*SURVEY_YEARS), year)
+    return F.when(F.abs(year) < float("inf"), year)
 
 
 def is_candidate() -> Column:
@@ -96,39 +93,43 @@ def _moved(col_ra: Column, col_dec: Column, pmra: Column, pmdec: Column, dt: Col
     return ra, dec
 
 
+def star_classes(stars: DataFrame) -> DataFrame:
+    """``stars`` with the ``decade`` of their position and their class of ``speed``."""
+    # Never less than the distance moved in a year, also near the poles.
+    speed = F.abs("pmdec") + F.abs("pmra") / F.cos(F.radians("star_dec"))
+    above = F.ceil(F.log(speed / SLOW_MAS) / math.log(SPEED_STEP))
+    return stars.withColumns({"decade": F.floor(F.col("ref_epoch") / 10).cast("int"),
+                              "speed": F.greatest(F.coalesce(above, F.lit(0)), F.lit(0)).cast("int")})
+
+
 def blocked_candidates(candidates: DataFrame, catalog: DataFrame,
                        radius_arcsec: float = SKY_RADIUS_ARCSEC) -> DataFrame:
     """Candidate keys with a star within the radius at the file's epoch.
 
-    Stars are matched with a padded radius and then moved to each file's
-    epoch for the exact test.  Stars whose motion can exceed the pad go
-    through a second, wider search; its width comes from the data (the
-    largest motion over the largest epoch gap), so no star is missed.
+    A candidate is compared with each class of stars by itself, within the
+    radius and the way that stars of the class can have moved by its epoch;
+    then the stars are moved there for the exact test.  So a fast star widens
+    the search for its class alone, and an odd epoch that of its own file.
     """
-    stars = _star_positions(catalog)
+    stars = star_classes(_star_positions(catalog))
     radius = radius_arcsec * ARCSEC
-    lo, hi = candidates.agg(F.min("epoch"), F.max("epoch")).first()
-    if lo is None:
+    # A few dozen rows: speeds and decades, not stars.
+    classes = [tuple(r) for r in stars.select("decade", "speed").distinct().collect()]
+    if not classes:
         return candidates.select(*FIBER_KEY).limit(0)
-    dtmax = F.greatest(F.abs(F.lit(hi) - F.col("ref_epoch")), F.abs(F.col("ref_epoch") - F.lit(lo)))
-    stars = stars.withColumn(
-        "_pad", F.sqrt(F.col("pmra") ** 2 + F.col("pmdec") ** 2) / F.lit(3.6e6) * dtmax)
-    probes = candidates.select(*FIBER_KEY, "ra", "dec", "epoch")
-    slow = stars.where(F.col("_pad") <= PM_PAD_ARCSEC * ARCSEC)
-    fast = stars.where(F.col("_pad") > PM_PAD_ARCSEC * ARCSEC)
-    wide = fast.agg(F.max("_pad")).first()[0]
-    tiers = [(slow, radius + PM_PAD_ARCSEC * ARCSEC)]
-    if wide is not None:
-        tiers.append((fast, radius + wide))
-    hits = None
-    for tier, search in tiers:
-        pairs = pairs_within(probes, tier, search, sep_col="_coarse")
-        dt = F.col("epoch") - F.col("ref_epoch")
-        mra, mdec = _moved(F.col("star_ra"), F.col("star_dec"), F.col("pmra"), F.col("pmdec"), dt)
-        exact = pairs.where(separation_deg(F.col("ra"), F.col("dec"), mra, mdec) <= F.lit(radius))
-        keys = exact.select(*FIBER_KEY)
-        hits = keys if hits is None else hits.unionByName(keys)
-    return hits.distinct()
+    listed = F.array(*[F.struct(F.lit(d).alias("decade"), F.lit(v).alias("speed")) for d, v in classes])
+    start = F.col("decade") * 10
+    years = F.greatest(F.abs(F.col("epoch") - start), F.abs(F.col("epoch") - start - 10))
+    reach = F.lit(radius) + F.lit(SLOW_MAS / 3.6e6) * F.pow(F.lit(SPEED_STEP), F.col("speed")) * years
+    probes = with_levels_touched(
+        candidates.select(*FIBER_KEY, "ra", "dec", "epoch", F.inline(listed)), "ra", "dec", reach, 2 * radius)
+
+    levels = probes.select("decade", "speed", "_level").distinct()
+    placed = with_level_cells(stars.join(F.broadcast(levels), ["decade", "speed"]), "star_ra", "star_dec", 2 * radius)
+    pairs = probes.join(placed, ["decade", "speed", "_level", "_cx", "_cy", "_cz"])
+    moved = _moved(F.col("star_ra"), F.col("star_dec"), F.col("pmra"), F.col("pmdec"), F.col("epoch") - F.col("ref_epoch"))
+    return (pairs.where(separation_deg(F.col("ra"), F.col("dec"), *moved) <= F.lit(radius))
+            .select(*FIBER_KEY).distinct())
 
 
 def assign_sky(fibers: DataFrame, files: DataFrame, catalog: DataFrame,

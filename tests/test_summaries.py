@@ -72,3 +72,29 @@ def test_sky_job_changes_only_labels(spark, small_dir):
                                    ["configuration_id", "flavour"], "left_semi").count()
     changed = out.where("sky_valid").select("firstcarton", "program", "category").distinct().collect()
     assert [tuple(r) for r in changed] == [tuple(S.SKY_LABELS.values())]
+
+
+def test_fast_stars_and_odd_epochs_against_brute_force(spark):
+    # Made-up stars: slow ones, one faster than any known, and one at a pole.
+    import random
+    rng = random.Random(11)
+    stars = [("gaia_dr3_source", i, rng.uniform(10, 10.05), rng.uniform(-5, -4.95), rng.uniform(-40, 40),
+              rng.uniform(-40, 40), 2016.0) for i in range(300)]
+    stars += [("tycho2", 900, 10.02, -4.97, 90_000.0, -90_000.0, 1991.25), ("tycho2", 901, 100.0, 89.999, 300.0, 0.0, 2000.0),
+              ("twomass_psc", 902, 10.01, -4.96, None, None, 2000.0)]
+    epochs = [2024.0, 2024.3, 1900.0, 12_000.0]
+    fibers = [(e, "", i, "APOGEE", rng.uniform(10, 10.05), rng.uniform(-5, -4.95), epochs[e]) for e in range(4) for i in range(200)]
+    moved = lambda s, year: (s[2] + (s[4] or 0) / 3.6e6 * (year - s[6]) / math.cos(math.radians(s[3])),
+                             s[3] + (s[5] or 0) / 3.6e6 * (year - s[6]))
+    fibers += [(e, "", 500 + k, "APOGEE", *moved(stars[k - 3], epochs[e]), epochs[e]) for e in range(3) for k in range(3)]
+    want = set()
+    for e, year in enumerate(epochs):
+        probes = [((e, f[2]), f[4], f[5]) for f in fibers if f[0] == e]
+        want |= {p for p, _ in _brute(probes, [(s[1], *moved(s, year)) for s in stars], 3 * ARCSEC)}
+    got = S.blocked_candidates(
+        spark.createDataFrame(fibers, "configuration_id long, flavour string, positionerId int, fiberType string, "
+                                      "ra double, dec double, epoch double"),
+        spark.createDataFrame(stars, "catalogue string, source_id long, ra double, dec double, pmra double, pmdec double, "
+                                     "ref_epoch double"))
+    assert {(r.configuration_id, r.positionerId) for r in got.collect()} == want
+    assert len(want) > 20
