@@ -59,6 +59,20 @@ def with_cells_touched(df: DataFrame, ra: str, dec: str, radius_deg: float,
             .drop("_cell"))
 
 
+def store_cells(stars: DataFrame, table: str, radius_deg: float, buckets: int,
+                star_pos: tuple[str, str] = ("star_ra", "star_dec"), cell_factor: float = CELL_FACTOR) -> DataFrame:
+    """Store a catalogue as a table bucketed by sky cell, for searches of one radius.
+
+    Jobs that read it join their probes to it without shuffling the stars.
+    Take about one bucket per 128 MB of stars, and no fewer than the shuffle
+    partitions of these jobs.
+    """
+    cells = ["_cx", "_cy", "_cz"]
+    (with_cell(stars, *star_pos, radius_deg, cell_factor).repartition(buckets, *cells)
+     .write.bucketBy(buckets, *cells).sortBy(*cells).saveAsTable(table))
+    return stars.sparkSession.table(table)
+
+
 _LEVEL_STEP = 4.0           # cells of a level are this much wider than those of the level below
 
 
@@ -100,11 +114,12 @@ def pairs_within(probes: DataFrame, stars: DataFrame, radius_deg: float,
     """All (probe, star) pairs at most ``radius_deg`` apart, boundary inclusive.
 
     Column names of the two sides must not clash (rename the star side).
-    ``scope`` columns, present on both sides, must also be equal.
+    ``scope`` columns, present on both sides, must also be equal.  ``stars``
+    may come from :func:`store_cells` with the same radius and factor.
     """
     scope = scope or []
     left = with_cells_touched(probes, *probe_pos, radius_deg, cell_factor)
-    right = with_cell(stars, *star_pos, radius_deg, cell_factor)
+    right = stars if "_cx" in stars.columns else with_cell(stars, *star_pos, radius_deg, cell_factor)
     joined = left.join(right, [*scope, "_cx", "_cy", "_cz"]).drop("_cx", "_cy", "_cz")
     sep = separation_deg(F.col(probe_pos[0]), F.col(probe_pos[1]),
                          F.col(star_pos[0]), F.col(star_pos[1]))
@@ -125,7 +140,7 @@ def nearest_within(probes: DataFrame, stars: DataFrame, radius_deg: float,
     """
     pairs = pairs_within(probes, stars, radius_deg, probe_pos, star_pos, scope, sep_col)
     probe_cols = [c for c in probes.columns]
-    star_cols = [c for c in stars.columns if c not in probe_cols]
+    star_cols = [c for c in stars.columns if c not in [*probe_cols, "_cx", "_cy", "_cz"]]
     best = F.min_by(F.struct(*[F.col(c) for c in star_cols + [sep_col]]),
                     F.struct(F.col(sep_col), F.col(star_id)))
     others = [c for c in probe_cols if c not in probe_key]

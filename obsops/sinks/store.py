@@ -8,7 +8,7 @@ from pyarrow import fs
 
 
 # Stores that Spark and Arrow name differently.
-_ARROW_NAMES = {"s3a://": "s3://", "s3n://": "s3://", "dbfs:/": "/dbfs/"}
+_ARROW_NAMES = {"s3a://": "s3://", "s3n://": "s3://", "dbfs:/": "/dbfs/", "file:/": "/"}
 
 
 def arrow_address(path: str) -> str:

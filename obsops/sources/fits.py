@@ -9,17 +9,19 @@ counts such as ``6E``, and ``nA`` text.  Reading goes through Spark's
 
 from __future__ import annotations
 
+import math
 import re
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from obsops.sinks.store import write_file
+from obsops.sinks.store import arrow_address, write_file
 
 BLOCK = 2880
 FRAMES = 200                # frames whose rows share a file
@@ -107,10 +109,16 @@ def write_table(path: str, table: pd.DataFrame, names: dict[str, str] | None = N
     write_file(path, primary + _header(cards) + data)
 
 
+class BrokenImage(ValueError):
+    """An image file that ends early or has an unreadable header."""
+
+
 def _parse_cards(raw: bytes, start: int) -> tuple[dict, int]:
     cards, pos = {}, start
     while True:
         block = raw[pos:pos + BLOCK]
+        if len(block) < BLOCK:
+            raise BrokenImage("a header has no end")
         pos += BLOCK
         for i in range(0, BLOCK, 80):
             card = block[i:i + 80].decode("ascii", "replace")
@@ -143,6 +151,8 @@ def read_tables(raw: bytes) -> list[pd.DataFrame]:
                     fields.append((name, _NUMPY[code], (n,)))
                 else:
                     fields.append((name, _NUMPY[code]))
+            if pos + size > len(raw):
+                raise BrokenImage(f"a table of {nrows} rows ends early")
             rows = np.frombuffer(raw, dtype=fields, count=nrows, offset=pos)
             frame = {}
             for name, *spec in fields:
@@ -160,11 +170,24 @@ def read_tables(raw: bytes) -> list[pd.DataFrame]:
     return out
 
 
+def _tables_or_reason(raw: bytes) -> tuple[list[pd.DataFrame], str | None]:
+    try:
+        return read_tables(raw), None
+    except (BrokenImage, KeyError, AttributeError) as exc:      # a card is missing or malformed
+        return [], str(exc) if isinstance(exc, BrokenImage) else f"unreadable table header: {exc}"
+
+
+def _files(spark: SparkSession, path: str, glob: str) -> DataFrame:
+    return (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+            .option("recursiveFileLookup", "true").load(path))
+
+
 def scan_tables(spark: SparkSession, path: str, schema: str, glob: str = "*.fits") -> DataFrame:
     """Rows of every binary table in the matching files, with path and row_no.
 
     ``schema`` is a DDL string for the table columns to return (names as in
     the files); each file is decoded in the task that reads it.  NaN stays NaN.
+    Broken files give no rows; :func:`scan_rejects` lists them.
     """
     schema = f"path string, row_no int, {schema}"
     types = to_arrow_schema(T.StructType.fromDDL(schema))
@@ -177,13 +200,59 @@ def scan_tables(spark: SparkSession, path: str, schema: str, glob: str = "*.fits
     def run(batches):
         for batch in batches:
             for p, content in zip(batch.column(0), batch.column(1)):
-                for table in read_tables(content.as_py()):
+                for table in _tables_or_reason(content.as_py())[0]:
                     table = table.assign(path=p.as_py(), row_no=np.arange(len(table), dtype=np.int32))
                     yield pa.RecordBatch.from_arrays([column(table, f) for f in types], names=types.names)
 
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-             .option("recursiveFileLookup", "true").load(path).select("path", "content"))
-    return files.mapInArrow(run, schema)
+    return _files(spark, path, glob).select("path", "content").mapInArrow(run, schema)
+
+
+def scan_rejects(spark: SparkSession, path: str, glob: str = "*.fits") -> DataFrame:
+    """(path, reason) of each file whose tables can't be read."""
+    reason = F.udf(lambda content: _tables_or_reason(content)[1], "string")
+    return (_files(spark, path, glob).select("path", reason("content").alias("reason"))
+            .where(F.col("reason").isNotNull()))
+
+
+def _header_at(file, hdu: int) -> dict[str, str] | None:
+    """Cards of one header, read block by block; the data before it are skipped."""
+    start = 0
+    for k in range(hdu + 1):
+        file.seek(start)
+        raw = b""
+        while True:
+            block = file.read(BLOCK)
+            if not raw and not block:
+                return None
+            raw += block
+            try:
+                cards, end = _parse_cards(raw, 0)
+                break
+            except BrokenImage:
+                if len(block) < BLOCK:
+                    return None
+        axes = [int(cards.get(f"NAXIS{i + 1}", 0)) for i in range(int(cards.get("NAXIS", 0)))]
+        size = abs(int(cards.get("BITPIX", 8))) // 8 * (math.prod(axes) + int(cards.get("PCOUNT", 0))) if axes else 0
+        start += end + size + (-size) % BLOCK
+    return cards
+
+
+def scan_headers(spark: SparkSession, path: str, hdu: int = 0, glob: str = "*.fits") -> DataFrame:
+    """(path, header map<string,string>) of each file's header number ``hdu``, null if there is none.
+
+    Only the headers are read: Spark lists the files, and tasks read them in
+    blocks up to the end of the header.
+    """
+    def run(batches):
+        for pdf in batches:
+            headers = []
+            for name in pdf["path"]:
+                store, inner = fs.FileSystem.from_uri(arrow_address(name))
+                with store.open_input_file(inner) as file:
+                    headers.append(_header_at(file, hdu))
+            yield pd.DataFrame({"path": pdf["path"], "header": headers})
+
+    return _files(spark, path, glob).select("path").mapInPandas(run, "path string, header map<string,string>")
 
 
 def export_groups(df: DataFrame, keys: list[str], out_dir: str, file_name,

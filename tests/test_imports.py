@@ -62,4 +62,4 @@ def test_header_keys_become_typed_columns(spark):
 
 def test_addresses_of_stores():
     assert [arrow_address(a) for a in ("s3a://b/c", "dbfs:/x/y", "dbfs:///x", "file:/t", "/t", "hdfs://h/p")] == [
-        "s3://b/c", "/dbfs/x/y", "/dbfs/x", "file:/t", "/t", "hdfs://h/p"]
+        "s3://b/c", "/dbfs/x/y", "/dbfs/x", "/t", "/t", "hdfs://h/p"]
