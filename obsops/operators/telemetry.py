@@ -12,6 +12,8 @@ whole path from scan to calibrated value runs inside whole-stage codegen.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -206,9 +208,11 @@ def stride_sample(df: DataFrame, group: list[str], order: str, n: int,
 
 
 def latest_before(df: DataFrame, group: list[str], order: str, value: str,
-                  block_width: float = 1 << 16, out: str = "prev_max") -> DataFrame:
+                  block_width: float = 1 << 16, out: str = "prev_max", ties: Sequence[str] = ()) -> DataFrame:
     """Add ``out``: the maximum of ``value`` over earlier rows of the group.
 
+    Rows of equal ``order`` are ordered by the ``ties`` columns.
+
     Computed blockwise like :func:`stride_positions`, so a hot group does not
     end up in one task.
     """
@@ -217,7 +221,7 @@ def latest_before(df: DataFrame, group: list[str], order: str, value: str,
     w_prefix = Window.partitionBy(*group).orderBy("_block").rowsBetween(
         Window.unboundedPreceding, -1)
     prefix = block_max.withColumn("_pmax", F.max("_bmax").over(w_prefix)).drop("_bmax")
-    w_local = Window.partitionBy(*group, "_block").orderBy(order).rowsBetween(
+    w_local = Window.partitionBy(*group, "_block").orderBy(order, *ties).rowsBetween(
         Window.unboundedPreceding, -1)
     return (
         with_block.withColumn("_lmax", F.max(value).over(w_local))

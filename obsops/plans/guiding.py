@@ -185,6 +185,26 @@ def crossmatch(cameras: DataFrame, detections: DataFrame, catalog: DataFrame) ->
                           inst.alias("inst_mag"))
 
 
+def star_brightness(cameras: DataFrame, detections: DataFrame, catalog: DataFrame, min_stars: int = 3) -> DataFrame:
+    """Median magnitude and scatter of each guide star over all its images.
+
+    An image's zero point is the median of G minus the instrumental magnitude
+    over its matched stars of 10 < G < 17; images with fewer than
+    ``min_stars`` of these are left out.
+    """
+    low, high = ROLLUP_G_RANGE
+    matched = matched_detections(project_detections(detections, wcs_solutions(cameras)), gaia_stars(catalog))
+    good = (matched.where((F.col("flux") > 0) & ~F.isnan("flux") & (F.col("g_mag") > low) & (F.col("g_mag") < high))
+            .select(*IMAGE_KEY, "source_id", "g_mag", (F.lit(-2.5) * F.log10("flux")).alias("inst_mag")))
+    images = (good.groupBy(*IMAGE_KEY).agg(F.count("*").alias("n"), F.median(F.col("g_mag") - F.col("inst_mag")).alias("zero"))
+              .where(F.col("n") >= min_stars).drop("n"))
+    mag = F.col("inst_mag") + F.col("zero")
+    return good.join(images, IMAGE_KEY).groupBy("source_id").agg(
+        F.first("g_mag").alias("phot_g_mean_mag"), F.count_distinct(*IMAGE_KEY).alias("n_images"),
+        F.count("*").alias("n_matches"), F.round(F.median(mag), 4).alias("median_mag"),
+        F.round(F.stddev_samp(mag), 4).alias("scatter"))
+
+
 def match_rate(cameras: DataFrame, detections: DataFrame, catalog: DataFrame) -> DataFrame:
     with_wcs = wcs_solutions(cameras).select(*IMAGE_KEY)
     dets = detections.join(with_wcs, IMAGE_KEY, "left_semi")
@@ -425,6 +445,11 @@ def detection_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
                       gaia_table(spark, data_dir))
 
 
+def guide_star_photometry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brightness of every guide star over all its images."""
+    return star_brightness(camera_table(spark, data_dir), detection_table(spark, data_dir), gaia_table(spark, data_dir))
+
+
 def field_star_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_stars(camera_table(spark, data_dir), detection_table(spark, data_dir),
                        gaia_table(spark, data_dir))
