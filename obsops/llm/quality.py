@@ -14,8 +14,8 @@ FEATURES = ("x0", "x1", "x2", "x3")
 FLOOR = (0.05, 0.03, 0.05, 0.06)    # least standard deviation of each feature
 CORE = 0.5                  # share of a group that mean and covariance come from
 CONSISTENT = 2.11           # scales the core's covariance to that of normal data
-SMALL = 50                  # below so many documents, a group is judged by its language's estimates
-CUTOFF = 40.0               # squared distance beyond which a document is an outlier
+EVEN = 50                   # documents at which a source's estimates weigh as much as its language's
+CUTOFF = 40.0               # squared distance that one in 20 million normal documents exceeds
 STARTS = 3
 ROUNDS = 4
 _PAIRS = [(i, j) for i in range(len(FEATURES)) for j in range(i + 1)]
@@ -75,18 +75,24 @@ def _features() -> list[Column]:
             F.col("n_dup_lines") / words, F.col("n_repeat_words") / words]
 
 
-def _estimates(rows: DataFrame) -> DataFrame:
-    """Mean (m), triangular root (r) and log determinant of the covariance of each group and start."""
-    est = rows.groupBy("same", "start").agg(
-        *[F.avg(x).alias(f"m{i}") for i, x in enumerate(FEATURES)],
-        *[F.covar_pop(FEATURES[i], FEATURES[j]).alias(f"c{i}{j}") for i, j in _PAIRS])
+def _with_roots(est: DataFrame) -> DataFrame:
+    """Add the triangular root (r) of the covariance (c) in each row."""
     for i, j in _PAIRS:
-        rest = F.col(f"c{i}{j}") * CONSISTENT + F.lit(FLOOR[i] ** 2 if i == j else 0.0)
+        rest = F.col(f"c{i}{j}")
         for k in range(j):
             rest = rest - F.col(f"r{i}{k}") * F.col(f"r{j}{k}")
         est = est.withColumn(f"r{i}{j}", F.sqrt(rest) if i == j else rest / F.col(f"r{j}{j}"))
-    spread = sum(F.log(f"r{i}{i}") for i in range(len(FEATURES)))
-    return staged(est.withColumn("spread", spread).drop(*[f"c{i}{j}" for i, j in _PAIRS]), "estimates")
+    return est
+
+
+def _estimates(rows: DataFrame) -> DataFrame:
+    """Mean (m), covariance (c), its root (r) and log determinant of each group and start."""
+    covariance = {(i, j): F.covar_pop(FEATURES[i], FEATURES[j]) * CONSISTENT + (FLOOR[i] ** 2 if i == j else 0.0)
+                  for i, j in _PAIRS}
+    est = _with_roots(rows.groupBy("same", "start").agg(
+        *[F.avg(x).alias(f"m{i}") for i, x in enumerate(FEATURES)],
+        *[c.alias(f"c{i}{j}") for (i, j), c in covariance.items()]))
+    return staged(est.withColumn("spread", sum(F.log(f"r{i}{i}") for i in range(len(FEATURES)))), "estimates")
 
 
 def _distance() -> Column:
@@ -109,29 +115,25 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
     rounds; the start with the smallest determinant wins.  Outliers that make
     up less than half of a group thus don't enter its estimates.
     All sums are combined before they are shuffled, so a group may be of any
-    size.  The floors keep the covariance of constant features usable.
+    size, and what rows are compared with is stored first, so that Spark knows
+    how small it is and doesn't shuffle the rows.  The floors keep the
+    covariance of constant features usable.  ``n`` counts a group's rows.
     """
     rows = rows.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(STARTS - 1))))
-    centre = rows.filter("start = 0").groupBy("same").agg(
-        *[F.percentile_approx(x, 0.5).alias(f"p{i}") for i, x in enumerate(FEATURES)])
+    centre = staged(rows.filter("start = 0").groupBy("same").agg(
+        F.count("*").alias("n"), *[F.percentile_approx(x, 0.5).alias(f"p{i}") for i, x in enumerate(FEATURES)]), "centres")
     off = sum(((F.col(x) - F.col(f"p{i}")) / FLOOR[i]) ** 2 for i, x in enumerate(FEATURES))
     near = rows.filter("start = 0").join(centre, "same").withColumn("off", off)
-    half = near.groupBy("same").agg(F.percentile_approx("off", 0.5).alias("half"))
+    half = staged(near.groupBy("same").agg(F.percentile_approx("off", 0.5).alias("half")), "halves")
     first = near.join(half, "same").filter("off <= half").select(rows.columns)
     drawn = rows.filter("start > 0").filter(F.xxhash64("pick", "start") > 0)
     found = _estimates(first.union(drawn))
     for _ in range(ROUNDS):
         far = rows.join(found, ["same", "start"]).select(*rows.columns, _distance().alias("d2"))
-        core = far.groupBy("same", "start").agg(F.percentile_approx("d2", CORE).alias("limit"))
+        core = staged(far.groupBy("same", "start").agg(F.percentile_approx("d2", CORE).alias("limit")), "limits")
         found = _estimates(far.join(core, ["same", "start"]).filter("d2 <= limit"))
     best = F.min_by(F.struct(*[c for c in found.columns if c != "same"]), F.struct("spread", "start"))
-    return found.groupBy("same").agg(best.alias("best")).select("same", "best.*")
-
-
-def _group(pooled: Column | bool) -> Column:
-    """Whose estimates apply: those of a language and source, or of the whole language."""
-    pooled = F.lit(pooled) if isinstance(pooled, bool) else pooled
-    return F.struct("lang", F.when(~pooled, F.col("source")).alias("source"), pooled.alias("pooled")).alias("same")
+    return found.groupBy("same").agg(best.alias("best")).select("same", "best.*").join(centre.select("same", "n"), "same")
 
 
 def _matching(rows: DataFrame, groups: DataFrame, keys: list[str], how: str) -> DataFrame:
@@ -141,13 +143,33 @@ def _matching(rows: DataFrame, groups: DataFrame, keys: list[str], how: str) ->
     return rows.join(right, on, how)
 
 
+def blended_estimates(good: DataFrame) -> DataFrame:
+    """Estimates for each ``lang`` and ``source``, drawn towards those of the language.
+
+    A source of ``n`` documents weighs ``n**2 / (n**2 + EVEN**2)``: a few
+    documents are judged by their language, many by themselves, and one more
+    changes little.
+    """
+    rows = good.withColumn("pick", F.xxhash64("doc_id"))
+    same = lambda source, whole: F.struct("lang", source.alias("source"), F.lit(whole).alias("whole")).alias("same")
+    found = staged(robust_estimates(
+        rows.select(same(F.col("source"), False), "pick", *FEATURES).union(
+            rows.select(same(F.lit(None).cast(good.schema["source"].dataType), True), "pick", *FEATURES))), "groups")
+    parts = [f"m{i}" for i in range(len(FEATURES))] + [f"c{i}{j}" for i, j in _PAIRS]
+    languages = found.filter("same.whole").select("same.lang", *[F.col(x).alias(f"lang_{x}") for x in parts])
+    own = F.col("n") * F.col("n") / (F.col("n") * F.col("n") + EVEN ** 2)
+    both = _matching(found.filter("not same.whole").select("same.lang", "same.source", "n", *parts), languages, ["lang"], "inner")
+    return staged(_with_roots(both.select(
+        "lang", "source", *[(own * F.col(x) + (1 - own) * F.col(f"lang_{x}")).alias(x) for x in parts])), "blended")
+
+
 def judge_quality(docs: DataFrame) -> DataFrame:
     """Counts and verdict for every document, from whole texts.
 
     ``base_failed``: fewer than 50 words, or over half of them in repeated
     three-word windows.  The others are compared with the documents of their
-    language and source (null is a value of its own), or of their whole language
-    if these are fewer than ``SMALL``: ``distance`` is their squared robust
+    language and source (null is a value of its own), and the fewer these are,
+    the more with their whole language: ``distance`` is their squared robust
     Mahalanobis distance, and ``kept`` is false beyond ``CUTOFF``.  The only
     document of a language is its own centre and stays.  Null and empty texts
     have no words and fail.  Repeated rows are judged alike;
@@ -156,15 +178,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     counts = staged(text_statistics(docs).withColumn("base_failed", failed)
                     .withColumns(dict(zip(FEATURES, _features()))), "text-statistics")
-    good = counts.filter("not base_failed")
-    picked = [F.xxhash64("doc_id").alias("pick"), *FEATURES]
-    sizes = staged(counts.groupBy("lang", "source").agg(F.count_if(~F.col("base_failed")).alias("n")), "group-sizes")
-    small = sizes.filter(F.col("n") < SMALL).select("lang", "source")
-    pooled = small.select("lang").distinct()
-    found = robust_estimates(
-        _matching(good, small, ["lang", "source"], "left_anti").select(_group(False), *picked).union(
-            _matching(good, pooled, ["lang"], "left_semi").select(_group(True), *picked)))
-    groups = sizes.select("lang", "source", _group(F.col("n") < SMALL)).join(found, "same", "left")
+    groups = blended_estimates(counts.filter("not base_failed"))
     return _matching(counts, groups, ["lang", "source"], "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & F.coalesce(_distance() <= CUTOFF, F.lit(True))).alias("kept"),

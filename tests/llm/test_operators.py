@@ -242,6 +242,19 @@ def test_quality_rejects_noise_that_fills_much_of_a_source(spark):
     assert got == {i: ok for i, (_, _, ok) in enumerate(data)}
 
 
+def test_quality_verdicts_change_smoothly_with_a_source(spark):
+    draw = np.random.default_rng(8)
+    word = lambda: "".join(draw.choice(list("abcdefgh"), draw.integers(3, 8)))
+    texts = [" ".join(word() + "#" * (draw.random() < 0.02) for _ in range(100)) for _ in range(151)]
+    found = []
+    for n in (49, 50, 51):
+        docs = [(i, t, "en", "s" if i < n else "rest") for i, t in enumerate(texts[:n] + texts[51:])]
+        got = quality.judge_quality(spark.createDataFrame(docs, "doc_id long, text string, lang string, source string"))
+        found.append({r["doc_id"]: r["distance"] for r in got.collect() if r["doc_id"] < 49})
+    for a, b in zip(found, found[1:]):
+        assert max(abs(a[i] - b[i]) / (1 + a[i]) for i in a) < 0.5
+
+
 def test_licences(spark):
     data = [(0, "x.\nReleased under the MIT License.\nAll rights reserved."), (1, None), (2, "Licensed under the Apache\nLicense."),
             (3, "Licensed under the Apache License, Version 2.0.\nYou may not use this file except in compliance\nwith the License.")]
