@@ -24,29 +24,36 @@ _PAIRS = [(i, j) for i in range(len(FEATURES)) for j in range(i + 1)]
 def _repeated_words(words: Column) -> Column:
     """Words inside three-word windows that occur at least twice in the text.
 
-    Each window becomes one number, its hash above its position, so that
-    sorting numbers brings equal windows together.  Two of n windows are taken
-    for equal by chance with a probability below n**3 / 2**64.
+    Each window becomes one number, part of its hash above its position, so
+    that sorting numbers brings equal windows together.  The few found so are
+    compared again by their whole hashes.
     """
     long = lambda x: F.lit(x).cast("long")
 
-    def count(coded: Column, mask: Column) -> Column:
+    def window(h: Column, i: Column) -> Column:
+        return F.xxhash64(F.get(h, i), F.get(h, i + 1), F.get(h, i + 2))
+
+    def coded(h: Column, mask: Column) -> Column:
+        return F.sort_array(F.transform(h, lambda x, i: window(h, i).bitwiseAND(F.bitwise_not(mask)).bitwiseOR(i.cast("long"))))
+
+    def likely(coded: Column, h: Column, mask: Column) -> Column:
         same = lambda x, y: F.coalesce(x.bitwiseXOR(y).between(0, mask), F.lit(False))
         hit = F.filter(coded, lambda x, i: same(x, F.get(coded, i + 1)) | same(x, F.get(coded, i - 1)))
-        places = F.sort_array(F.transform(hit, lambda x: x.bitwiseAND(mask)))
+        return F.sort_array(F.transform(F.transform(hit, lambda x: x.bitwiseAND(mask).cast("int")),
+                                        lambda i: F.struct(window(h, i).alias("hash"), i.cast("long").alias("at"))))
+
+    def count(found: Column) -> Column:
+        same = lambda x, y: F.coalesce(x["hash"] == y["hash"], F.lit(False))
+        sure = F.filter(found, lambda x, i: same(x, F.get(found, i + 1)) | same(x, F.get(found, i - 1)))
         return F.aggregate(
-            places, F.struct(long(0).alias("n"), long(-3).alias("last")),
+            F.sort_array(F.transform(sure, lambda x: x["at"])), F.struct(long(0).alias("n"), long(-3).alias("last")),
             lambda acc, p: F.struct((acc["n"] + F.least(long(3), p - acc["last"])).alias("n"), p.alias("last")),
             lambda acc: acc["n"])
 
-    def coded(h: Column, mask: Column) -> Column:
-        return F.sort_array(F.transform(h, lambda x, i: F.xxhash64(x, F.get(h, i + 1), F.get(h, i + 2))
-                                        .bitwiseAND(F.bitwise_not(mask)).bitwiseOR(i.cast("long"))))
-
     # The last two positions start no window; their hashes of fewer words match nothing.
     mask = F.call_function("shiftleft", long(1), F.ceil(F.log2(F.size(words) + 1)).cast("int")) - 1
-    return let(mask, lambda m: let(F.transform(words, lambda w: F.xxhash64(w)),
-                                   lambda h: let(coded(h, m), lambda c: count(c, m))))
+    return let(mask, lambda m: let(F.transform(words, lambda w: F.xxhash64(w)), lambda h: let(
+        coded(h, m), lambda c: let(likely(c, h, m), count))))
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:

@@ -218,6 +218,29 @@ def test_shards(docs, rows):
         assert place.setdefault(text, r["shard"]) == r["shard"]
 
 
+def _text_counts(text):
+    """Counts of the quality rules, one word after the other."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    windows = [tuple(words[i: i + 3]) for i in range(len(words) - 2)]
+    seen = Counter(windows)
+    repeated = {i + k for i, w in enumerate(windows) if seen[w] > 1 for k in range(3)}
+    lines = [x for x in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+    return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)),
+            len(repeated))
+
+
+def test_quality_counts_match_a_plain_count(spark, rows):
+    draw = np.random.default_rng(9)
+    # Made up for the test: few different words, so windows repeat and overlap.
+    odd = [None, "", " \n\t", "a", "a a a a", "a b a b a b", "x\u00a0y é😀# \n\n x\u00a0y é😀# ", "a\r\nb\na\r\n"] + [
+        "".join(draw.choice(["a", "b", "cd", "#", "é"]) + draw.choice([" ", "\n", "  "]) for _ in range(n)) for n in (5, 60, 3000)]
+    texts = dict(enumerate(odd)) | {1000 + i: r[1] for i, r in enumerate(rows)}
+    data = spark.createDataFrame([(i, t, "en", "s") for i, t in texts.items()], "doc_id long, text string, lang string, source string")
+    got = {r["doc_id"]: (r["n_words"], r["word_chars"], r["n_symbols"], r["n_dup_lines"], r["n_repeat_words"])
+           for r in quality.text_statistics(data).collect()}
+    assert got == {i: _text_counts(t) for i, t in texts.items()}
+
+
 def test_quality_rejects_symbol_noise(spark):
     draw = np.random.default_rng(4)
     word = lambda: "".join(draw.choice(list("abcdefgh"), draw.integers(3, 8)))
