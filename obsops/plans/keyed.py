@@ -15,10 +15,12 @@ SCIENCE_TIME_GROUPS = "obs, night"
 
 # Guide-camera coverage of each exposure's night, through free SQL over two
 # tables; both sides name ``obs`` and ``night``, which the reader renames.
+# Frames are counted once per night, not once for each exposure of the night.
 EXPOSURE_COVERAGE_SQL = """
-SELECT e.exposure_id, e.obs, f.obs, e.night, f.night, count(DISTINCT f.indx) AS n_frames
-FROM exposures e JOIN camera_frames f ON e.obs = f.obs AND e.night = f.night
-GROUP BY e.exposure_id, e.obs, f.obs, e.night, f.night
+SELECT DISTINCT e.exposure_id, e.obs, f.obs, e.night, f.night, f.n_frames
+FROM exposures e
+JOIN (SELECT obs, night, count(DISTINCT indx) AS n_frames FROM camera_frames GROUP BY obs, night) f
+  ON e.obs = f.obs AND e.night = f.night
 """
 
 

@@ -84,6 +84,36 @@ def test_query_readers(spark, small_dir):
     assert q.where("obs <> obs2").count() == 0
 
 
+def test_guide_coverage_pairs_no_exposure_with_single_frames(spark, tmp_path):
+    exposures = [(i % 50 or None, "APO", 1 + i % 2) for i in range(100)] + [(900, "LCO", 1), (901, None, 1), (902, "APO", None)]
+    frames = [("APO", 1, i % 30) for i in range(180)] + [("APO", 2, None), ("LCO", 2, 1), (None, 1, 1), ("APO", None, 1)]
+    for name, rows, schema in (("exposures", exposures, "exposure_id long, obs string, night int"),
+                               ("camera_frames", frames, "obs string, night int, indx int")):
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    q = keyed_plans.exposure_guide_coverage(spark, str(tmp_path))
+    want = {(e, obs, obs, night, night, len({i for o, n, i in frames if (o, n) == (obs, night) and i is not None}))
+            for e, obs, night in exposures if (obs, night) in {("APO", 1), ("APO", 2)}}
+    got = [tuple(r) for r in q.collect()]
+    assert len(got) == len(want) and set(got) == want
+
+    # A join row for each exposure, whatever the number of frames in its night.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = keyed_plans.exposure_guide_coverage(spark, str(tmp_path))._jdf.queryExecution().executedPlan()
+        plan.executeCollectPublic()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    joined = []
+    nodes = [plan]
+    while nodes:
+        node = nodes.pop()
+        children = node.children()
+        nodes += [children.apply(i) for i in range(children.size())]
+        if "Join" in node.nodeName():
+            joined.append(node.metrics().apply("numOutputRows").value())
+    assert joined == [100]
+
+
 def test_persisted_upsert_fails_without_table_and_reloads_idempotently(spark, small_dir, tmp_path):
     path = str(tmp_path / "series")
     changes = spark.createDataFrame([(1, 1.0)], "k long, a double")
