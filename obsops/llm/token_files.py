@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,8 @@ from obsops.session import scratch_path
 
 END = 1
 MOST_WORDS = 600_000        # words that a worker remembers
-DOCUMENTS = 1000            # encoded at once
+DOCUMENTS = 1000            # whose ids are gathered at once
+BORDER = "\x01"             # stands between words that are encoded in one text
 # Marks at the end of a word, which is then looked up without them.
 MARKS = r'(\pL)([!#$%&*,.:;?)"-]+)([\t-\r ]|$)'
 ORC = {"orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01", "orc.row.index.stride": "2000",
@@ -43,49 +45,68 @@ class WordEncoder:
     def __init__(self, definition: str, end: int):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.end = Tokenizer.from_str(definition), end
+        self.tokenizer = Tokenizer.from_str(definition)
+        rule = self.tokenizer.normalizer
+        self.lowers = rule is not None and rule.normalize_str(ascii_uppercase) == ascii_lowercase
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        border = self.tokenizer.encode(BORDER, add_special_tokens=False).ids
+        self.border = border[0] if len(border) == 1 else -1
+        # The known words and their ids, 4 bytes each.  White space at either end of a text gives an empty
+        # word; a space, which no word holds, stands for the end of a text.
+        self.words = pa.array(["", " "])
+        self.ids = pa.array([b"", np.uint32(end).tobytes()], pa.large_binary())
         sample = "One word,  two (words)...\nÉté!? it's 42.\t"
         whole = self.tokenizer.encode(sample, add_special_tokens=False).ids
-        self.forget()
-        if self.encode(pa.array([sample]))[0].tolist() != [*whole, end]:
+        if [ids.tolist() for ids, _ in self.encode(pa.array([sample]))] != [[*whole, end]]:
             raise ValueError("the tokens of this tokenizer don't keep within words")
 
-    def forget(self) -> None:
-        self.number = {"": 0}                     # white space at either end of a text gives an empty word
-        self.ids = np.zeros(1 << 16, np.uint32)
-        self.start, self.length, self.used = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64), 0
-
-    def _learn(self, words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        sizes = np.array([len(ids) for ids in found], np.int64)
-        first, total = len(self.number), int(sizes.sum())
-        while self.used + total > len(self.ids):
-            self.ids = np.resize(self.ids, 2 * len(self.ids))
-        while first + len(words) > len(self.start):
-            self.start, self.length = (np.resize(x, 2 * len(x)) for x in (self.start, self.length))
-        self.start[first: first + len(words)] = self.used + np.cumsum(sizes) - sizes
-        self.length[first: first + len(words)] = sizes
-        self.ids[self.used: self.used + total] = np.fromiter(chain.from_iterable(found), np.uint32, total)
-        self.used += total
-        self.number.update(zip(words, range(first, first + len(words))))
-
-    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in order, and the number of each text's, with the end id."""
-        if len(self.number) > MOST_WORDS:
-            self.forget()
-        split = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, MARKS, r"\1 \2\3"))
+    def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum()), np.cumsum(sizes)
+
+    def _learn(self, words: pa.StringArray) -> None:
+        """Encode new words, many in one text, which costs less than a text for each."""
+        for at in range(0, len(words), 10_000):
+            part = words.slice(at, 10_000).to_pylist()
+            ids, _ = self._ids([f" {BORDER} ".join([*part[k: k + 50], ""]) for k in range(0, len(part), 50)])
+            borders = np.flatnonzero(ids == self.border)
+            if len(borders) == len(part):
+                ids, ends = np.delete(ids, borders), borders - np.arange(len(part))
+            else:                                 # a word holds the border's character
+                ids, ends = self._ids(part)
+            self.ids = pa.concat_arrays([self.ids, pa.LargeBinaryArray.from_buffers(
+                pa.large_binary(), len(part), [None, pa.py_buffer(4 * np.concatenate([[0], ends])), pa.py_buffer(ids)])])
+        self.words = pa.concat_arrays([self.words, words])
+
+    def _lowered(self, texts: pa.StringArray) -> pa.StringArray:
+        """Where the tokenizer lower-cases anyway, words that differ in case alone are learned once."""
+        if not self.lowers:
+            return texts
+        lowered = pc.ascii_lower(texts)
+        special = any(pc.any(pc.match_substring(lowered, s)).as_py() for s in self.special)
+        return texts if special else lowered      # special tokens are told by their case
+
+    def encode(self, texts: pa.StringArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each ``DOCUMENTS`` texts, all ids in order and the number of each text's, with the end id."""
+        split = pc.ascii_split_whitespace(pc.replace_substring_regex(self._lowered(texts), MARKS, r"\1 \2\3"))
+        ends = split.offsets.to_numpy() - split.offsets[0].as_py()
         words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        new = [w for w in distinct if w not in self.number]
-        for at in range(0, len(new), 10_000):
-            self._learn(new[at: at + 10_000])
-        number = np.array([self.number[w] for w in distinct], np.int64)[words.indices.to_numpy()]
-
-        length = self.length[number]
-        ends = np.concatenate([[0], np.cumsum(length)])
-        ids = self.ids[np.repeat(self.start[number] - ends[:-1], length) + np.arange(ends[-1])]
-        text_ends = ends[split.offsets.to_numpy() - split.offsets[0].as_py()]
-        return np.insert(ids, text_ends[1:], self.end), np.diff(text_ends) + 1
+        del split
+        distinct, indices = words.dictionary, words.indices.to_numpy()
+        number = pc.fill_null(pc.index_in(distinct, self.words), -1).to_numpy().copy()
+        new = number < 0
+        number[new] = len(self.words) + np.arange(new.sum())
+        self._learn(distinct.filter(pa.array(new)))
+        for k in range(0, len(texts), DOCUMENTS):
+            part = ends[k: k + DOCUMENTS + 1]
+            places = np.insert(number[indices[part[0]: part[-1]]], part[1:] - part[0], 1)
+            ids = self.ids.take(pa.array(places))
+            starts = np.frombuffer(ids.buffers()[1], np.int64)[part - part[0] + np.arange(len(part))] // 4
+            yield np.frombuffer(ids.buffers()[2], np.uint32, starts[-1]), np.diff(starts)
+        if len(self.words) > MOST_WORDS:          # those of the last texts stay
+            kept = np.union1d(number, [0, 1])
+            self.words, self.ids = self.words.take(pa.array(kept)), self.ids.take(pa.array(kept))
 
 
 @lru_cache(maxsize=1)
@@ -99,13 +120,13 @@ def _encode(definition: str, end: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         at = 0
         for batch in batches:
-            for k in range(0, batch.num_rows, DOCUMENTS):
-                part = batch.slice(k, DOCUMENTS)
-                ids, sizes = _encoder(definition, end).encode(part.column(1).fill_null(""))
+            done = 0
+            for ids, sizes in _encoder(definition, end).encode(batch.column(1).fill_null("")):
                 offset = at + np.cumsum(sizes) - sizes
-                at += len(ids)
+                doc_ids = batch.column(0).slice(done, len(sizes))
+                at, done = at + len(ids), done + len(sizes)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(offset), pa.ListArray.from_arrays(
+                    [doc_ids, pa.array(offset), pa.ListArray.from_arrays(
                         np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), ids.view(np.int32))],
                     names=["doc_id", "file_offset", "ids"])
 

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -139,6 +140,23 @@ def test_token_files(spark, docs, rows, tmp_path):
         at += len(r["ids"])
 
 
+def test_words_are_learned_once_and_encode_like_whole_texts(monkeypatch):
+    monkeypatch.setattr(token_files, "DOCUMENTS", 3)
+    monkeypatch.setattr(token_files, "MOST_WORDS", 12)
+    own = Tokenizer.from_file(os.path.join(FOLDER, "word_bpe_49k.json"))
+    encoder = token_files.WordEncoder(own.to_str(), 1)
+    learned, learn = [], encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda words: (learned.extend(words.to_pylist()), learn(words)))
+    # Made-up texts with control characters, special tokens in both cases, and letters that change when lower-cased.
+    for texts in (["The house, the garden.", "", " \t", "a b c d e f g h"], ["THE House", "the GARDEN."], ["x\x01y \x01 \x01\x01 z"],
+                  ["one <|ENDOFTEXT|> Two", "One<|endoftext|>two", "İı ẞß É E\u0301 \u0301x ǅ K"], [], ["", "The end"]):
+        parts = list(encoder.encode(pa.array(texts, pa.string())))
+        ids, sizes = ([x for part in parts for x in part[i].tolist()] for i in (0, 1))
+        want = [own.encode(t, add_special_tokens=False).ids + [1] for t in texts]
+        assert sizes == [len(w) for w in want] and ids == [i for w in want for i in w]
+    assert learned.count("house") == learned.count("garden") == 1 and "House" not in learned
+
+
 def _targets(sources, total, most):
     """Targets by name of (name, size, weight), shared anew each time that one is capped."""
     out, free = {}, list(sources)
