@@ -76,4 +76,6 @@ def test_wrong_epoch_leaves_other_files_alone(spark, small_dir):
     header = lambda e: F.create_map(F.lit("epoch"), F.lit(e))
     years = spark.range(1).select(*[summaries.epoch_year(header(e)).alias(f"y{i}") for i, e in
                                     enumerate(("NaN", "0", "2460310.5", "9e9"))]).first()
-    assert years[0] is None and years[1] is None and 2023 < years[2] < 2025 and years[3] is None
+    # Any finite Julian date is an epoch, however far away.
+    year = lambda jd: pytest.approx(2000 + (jd - 2451545) / 365.25, rel=1e-12)
+    assert years[0] is None and years[1] == year(0) and 2023 < years[2] < 2025 and years[3] == year(9e9)
